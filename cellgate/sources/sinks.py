@@ -37,3 +37,25 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
 def register_view(spark: SparkSession, name: str, path: str) -> None:
     """Make an output table queryable by name in this session."""
     spark.read.parquet(path).createOrReplaceTempView(f"`{name.replace('`', '``')}`")
+
+
+def publish_messages(df: DataFrame, destination: str, kafka_options: dict[str, str] | None = None,
+                     batch_id: int = 0) -> None:
+    """Publish ``(out_topic, msg_key, msg_value)`` rows to their topics.
+
+    With ``kafka_options`` (``kafka.bootstrap.servers`` and security
+    settings) the rows go to Kafka, one record per row under its key;
+    otherwise they are written as JSON Lines under ``destination``, one
+    folder per topic and batch, replaced when the batch runs again.
+    """
+    rows = df.select(F.col("out_topic").alias("topic"), F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    if kafka_options:
+        rows.write.format("kafka").options(**kafka_options).save()
+        return
+    (
+        rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("topic", "batch_id")
+        .json(destination)
+    )
