@@ -188,14 +188,14 @@ def violations(rules: Column, after: Column, literals: list[str] | None = None)
     rule_id, rule_seq, rule_type, code, value, message>>.  Nothing short-circuits."""
     checked = F.transform(
         rules,
-        lambda r: F.struct(
-            r["field_name"].alias("field_name"),
-            r["rule_id"].alias("rule_id"),
-            r["rule_seq"].alias("rule_seq"),
-            r["rule_type"].alias("rule_type"),
-            rule_code(r, F.try_element_at(after, r["field_name"]), literals).alias("code"),
-            F.try_element_at(after, r["field_name"]).alias("value"),
-            r["message"].alias("message"),
+        lambda r: F.named_struct(
+            F.lit("field_name"), r["field_name"],
+            F.lit("rule_id"), r["rule_id"],
+            F.lit("rule_seq"), r["rule_seq"],
+            F.lit("rule_type"), r["rule_type"],
+            F.lit("code"), rule_code(r, F.try_element_at(after, r["field_name"]), literals),
+            F.lit("value"), F.try_element_at(after, r["field_name"]),
+            F.lit("message"), r["message"],
         ),
     )
     return F.filter(checked, lambda x: x["code"].isNotNull())
