@@ -46,7 +46,8 @@ STAGED = "_verdicts"
 DEFAULT_SALT = 16
 
 _STAGED_EXTRA = (
-    "kafka_ts", "raw_value", "record_timestamp", "after", "invalid_prefix", "_has_schema", "_topic_ordinal",
+    "kafka_ts", "raw_value", "record_timestamp", "after", "invalid_prefix", "violated_fields",
+    "_has_schema", "_topic_ordinal",
 )
 
 
@@ -57,6 +58,7 @@ class GateResult:
     verdicts: DataFrame
     outputs: dict[str, tuple[str, str]] = field(default_factory=dict)  # table -> (kind, path)
     row_counts: dict[str, int] = field(default_factory=dict)
+    staged: DataFrame | None = None
 
 
 def topic_ordinals(monitored: DataFrame) -> DataFrame:
@@ -75,6 +77,7 @@ def staged_verdicts(run: GateRun, salt: int = DEFAULT_SALT) -> DataFrame:
         run.judged.join(sized_broadcast(schema_tables), F.col("table_name") == F.col("_schema_table"), "left")
         .withColumn("_has_schema", F.col("_schema_table").isNotNull())
         .join(sized_broadcast(ordinals), F.col("topic") == F.col("_ord_topic"), "left")
+        .withColumn("violated_fields", F.array_distinct(F.col("violations.field_name")))
     )
     cols = [c for c in VERDICT_COLUMNS if c not in MESSAGE_KEY] + list(_STAGED_EXTRA)
     recs = run.records(*cols, source=judged)
@@ -99,13 +102,26 @@ def _write_target(spark: SparkSession, staged: DataFrame, route: str, table: str
 
 
 def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int = 0,
-                   salt: int = DEFAULT_SALT, parallel_writes: int = 8, run: GateRun | None = None) -> GateResult:
-    """Judge all landed messages and write clean, quarantine and unrouted outputs."""
+                   salt: int = DEFAULT_SALT, parallel_writes: int = 16, run: GateRun | None = None,
+                   register: bool = True, observation=None) -> GateResult:
+    """Judge all landed messages and write clean, quarantine and unrouted outputs.
+
+    ``run`` may carry other messages (a micro-batch) or a rule snapshot;
+    ``observation`` (a pyspark Observation) collects processed, valid and
+    invalid counts while the verdicts are staged.
+    """
     run = run or GateRun(spark, root)
     staged_path = target_path(out_dir, STAGED)
     staged = staged_verdicts(run, salt)
-    write_batch(staged.repartition("route", "table_name", "_salt").drop("_salt"), staged_path, batch_id,
-                partition_by=("route",))
+    to_write = staged.repartition("route", "table_name", "_salt").drop("_salt")
+    if observation is not None:
+        to_write = to_write.observe(
+            observation,
+            F.count(F.lit(1)).alias("processed"),
+            F.count_if(F.col("success")).alias("valid"),
+            F.count_if(~F.col("success")).alias("invalid"),
+        )
+    write_batch(to_write, staged_path, batch_id, partition_by=("route",))
     written = spark.read.schema(
         T.StructType(staged.drop("_salt").schema.fields + [T.StructField("batch_id", T.LongType())])
     ).parquet(staged_path).where(F.col("batch_id") == batch_id)
@@ -136,8 +152,10 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
     if n_unrouted:
         result.outputs[UNROUTED] = ("unrouted", unrouted_path)
         result.row_counts[UNROUTED] = n_unrouted
-    for name, (_, path) in result.outputs.items():
-        register_view(spark, name, path)
+    if register:
+        for name, (_, path) in result.outputs.items():
+            register_view(spark, name, path)
+    result.staged = written
     return result
 
 

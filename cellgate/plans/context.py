@@ -20,26 +20,39 @@ class GateRun:
     Copies are identical, so filtering before de-duplication is exact.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, messages: DataFrame | None = None,
+                 rules: DataFrame | None = None):
+        """``messages`` replaces the landed table (e.g. one micro-batch);
+        ``rules`` replaces the rule configuration (e.g. a saved snapshot)."""
         self.spark = spark
         self.tables: GateTables = load_tables(spark, root)
+        self._messages = messages
+        self._rules = rules
+
+    @property
+    def messages(self) -> DataFrame:
+        return self.tables.messages if self._messages is None else self._messages
+
+    @property
+    def rules(self) -> DataFrame:
+        return self.tables.rules if self._rules is None else self._rules
 
     @cached_property
     def config(self) -> GateConfig:
-        return gate_config(self.tables.monitored, self.tables.rules)
+        return gate_config(self.tables.monitored, self.rules)
 
     @cached_property
     def judged(self) -> DataFrame:
-        return judge_messages(self.tables.messages, self.config)
+        return judge_messages(self.messages, self.config)
 
     @cached_property
     def judged_later(self) -> DataFrame:
-        return judge_later_records(self.tables.messages, self.config)
+        return judge_later_records(self.messages, self.config)
 
     @cached_property
     def decoded(self) -> DataFrame:
         """First record of every landed message, copies included."""
-        return first_records(decode_messages(as_records(self.tables.messages), "raw_value"))
+        return first_records(decode_messages(as_records(self.messages), "raw_value"))
 
     def records(self, *cols: str | Column, where: Column | None = None, source: DataFrame | None = None,
                 key: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
