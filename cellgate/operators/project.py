@@ -109,8 +109,9 @@ def target_layouts(table_fields: DataFrame, monitored: DataFrame) -> DataFrame:
     return out.select("target_table", F.col("position").cast("int"), "column_name", "spark_type", "nullable")
 
 
-def typed_columns(fields: list[DeclaredField], after: Column = F.col("after")) -> list[Column]:
+def typed_columns(fields: list[DeclaredField], after: Column | None = None) -> list[Column]:
     """Business columns from the after image, converted to their declared types."""
+    after = F.col("after") if after is None else after
     return [convert_text(F.try_element_at(after, F.lit(f.name)), f.type_name).alias(f.name) for f in fields]
 
 
