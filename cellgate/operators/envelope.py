@@ -82,8 +82,16 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
     Undecodable messages get ``decoded = false`` and NULL records.
     """
     value = F.col(value_col)
-    text = F.regexp_replace(value, _JSON_SPACE, "")
-    strict = F.from_json(value, ENVELOPE, _JSON_OPTIONS)
+    # The strict parse runs once per row in its own projection; the CASE below
+    # only refers to its result.  The loose parse is only reached on rows the
+    # strict schema rejected.
+    with_parse = messages.select(
+        "*",
+        F.regexp_replace(value, _JSON_SPACE, "").alias("_text"),
+        F.from_json(value, ENVELOPE, _JSON_OPTIONS).alias("_strict"),
+    )
+    text = F.col("_text")
+    strict = F.col("_strict")
     loose = F.from_json(value, LOOSE_ENVELOPE, _JSON_OPTIONS)
     is_object_text = F.coalesce(text.startswith("{"), F.lit(False))
     empty = F.array().cast(T.ArrayType(T.StructType([T.StructField("rec", RECORD), T.StructField("is_object", T.BooleanType())])))
@@ -94,12 +102,13 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
         .when(text == F.lit("null"), empty)
         .when(~is_object_text, F.lit(None))
         .when(strict.isNotNull() & strict[_CORRUPT].isNull(), F.coalesce(_tag_records(strict["data"]), empty))
-        .when(loose.isNotNull() & loose[_CORRUPT].isNull(), F.coalesce(_loose_records(loose["data"]), empty))
+        # NULL and blank values were handled above, so the loose parse is a struct here.
+        .when(loose[_CORRUPT].isNull(), F.coalesce(_loose_records(loose["data"]), empty))
     )
     # A Generate node keeps later filters from re-running the parse.
-    parsed = messages.withColumn(
+    parsed = with_parse.withColumn(
         "_parse", F.explode(F.array(F.struct(records.alias("records"))))
-    )
+    ).drop("_text", "_strict")
     recs = F.col("_parse.records")
     first_ok = (F.size(recs) == 0) | F.coalesce(F.get(recs, 0)["is_object"], F.lit(False))
     decoded = recs.isNotNull() & first_ok
