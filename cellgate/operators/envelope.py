@@ -37,9 +37,6 @@ LOOSE_ENVELOPE = T.StructType(
 )
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
-# JSON's own white space, for telling objects from other JSON values.
-_JSON_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
-
 # Columns of the decoded first record, in contract order.
 RECORD_COLUMNS = (
     "database_name",
@@ -87,19 +84,20 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
     # strict schema rejected.
     with_parse = messages.select(
         "*",
-        F.regexp_replace(value, _JSON_SPACE, "").alias("_text"),
         F.from_json(value, ENVELOPE, _JSON_OPTIONS).alias("_strict"),
     )
-    text = F.col("_text")
     strict = F.col("_strict")
     loose = F.from_json(value, LOOSE_ENVELOPE, _JSON_OPTIONS)
-    is_object_text = F.coalesce(text.startswith("{"), F.lit(False))
+    # Anchored tests on the first characters; no copy of the message is made.
+    is_object_text = F.coalesce(value.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    is_json_null = F.coalesce(value.rlike(r"^[ \t\r\n]*null[ \t\r\n]*$"), F.lit(False))
+    is_json_blank = value.rlike(r"^[ \t\r\n]*$")
     empty = F.array().cast(T.ArrayType(T.StructType([T.StructField("rec", RECORD), T.StructField("is_object", T.BooleanType())])))
 
     # records: NULL means "not decodable"; each branch is evaluated lazily.
     records = (
-        F.when(value.isNull() | (text == F.lit("")), F.lit(None))
-        .when(text == F.lit("null"), empty)
+        F.when(value.isNull() | is_json_blank, F.lit(None))
+        .when(is_json_null, empty)
         .when(~is_object_text, F.lit(None))
         .when(strict.isNotNull() & strict[_CORRUPT].isNull(), F.coalesce(_tag_records(strict["data"]), empty))
         # NULL and blank values were handled above, so the loose parse is a struct here.
@@ -108,7 +106,7 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
     # A Generate node keeps later filters from re-running the parse.
     parsed = with_parse.withColumn(
         "_parse", F.explode(F.array(F.struct(records.alias("records"))))
-    ).drop("_text", "_strict")
+    ).drop("_strict")
     recs = F.col("_parse.records")
     first_ok = (F.size(recs) == 0) | F.coalesce(F.get(recs, 0)["is_object"], F.lit(False))
     decoded = recs.isNotNull() & first_ok

@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 
 from cellgate.functions.text import is_blank
 from cellgate.operators.envelope import decode_messages, first_records, later_records
-from cellgate.operators.rules import error_fields, regex_patterns, table_rule_config, version_at, violations
+from cellgate.operators.rules import (
+    MAX_LITERAL_PATTERNS,
+    error_fields,
+    table_rule_config,
+    version_at,
+    violations,
+)
 
 VALID_OPCODES = ("I", "U", "D")
 
@@ -53,6 +59,10 @@ VERDICT_COLUMNS = (
 )
 
 
+# Rule rows whose arrays may ride along on the broadcast configuration.
+MAX_BROADCAST_RULES = 2_000_000
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows``.
 
@@ -62,6 +72,17 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_broadcast(df: DataFrame, bounds: list[tuple[DataFrame, int]]) -> DataFrame:
+    """Hint a broadcast when each source of ``df`` is within its row bound.
+
+    For a DataFrame derived from small inputs (one output row per input row
+    of the first, arrays drawn from the others) counting the inputs proves
+    the size of ``df`` without computing it.
+    """
+    fits = all(src.limit(limit + 1).count() <= limit for src, limit in bounds)
+    return F.broadcast(df) if fits else df
+
+
 @dataclass(frozen=True)
 class GateConfig:
     """Per-table configuration as one DataFrame, plus literal regex patterns."""
@@ -80,7 +101,33 @@ def gate_config(monitored: DataFrame, rule_specs: DataFrame) -> GateConfig:
         F.col("invalid_prefix").alias("_cfg_prefix"),
     ).join(rules.withColumnRenamed("table_name", "_cfg_table").withColumnRenamed("versions", "_cfg_versions"),
            "_cfg_table", "left")
-    return GateConfig(tables=sized_broadcast(tables), patterns=regex_patterns(rule_specs))
+    n_tables, n_rules, patterns = config_profile(monitored, rule_specs)
+    # One row per monitored table (names are unique), carrying its rule arrays,
+    # so the two input row counts bound what is broadcast.
+    fits = n_tables <= MAX_BROADCAST_ROWS and n_rules <= MAX_BROADCAST_RULES
+    return GateConfig(tables=F.broadcast(tables) if fits else tables, patterns=patterns)
+
+
+def config_profile(monitored: DataFrame, rule_specs: DataFrame) -> tuple[int, int, list[str] | None]:
+    """Row counts of both configuration tables and the distinct regex patterns, in one job.
+
+    Patterns come back only when there are at most MAX_LITERAL_PATTERNS of them.
+    """
+    regex = F.coalesce(F.col("enabled"), F.lit(False)) & (F.col("rule_type") == "regex") & (
+        F.col("pattern").isNotNull()) & (F.col("pattern") != "")
+    rows = (
+        monitored.select(F.lit("tables").alias("k"), F.lit(None).cast("string").alias("p"))
+        .unionByName(rule_specs.select(F.lit("rules").alias("k"), F.when(regex, F.col("pattern")).alias("p")))
+        .groupBy("k", "p").count()
+        .limit(MAX_LITERAL_PATTERNS + 3)
+        .collect()
+    )
+    n_tables = sum(r["count"] for r in rows if r["k"] == "tables")
+    patterns = sorted(r["p"] for r in rows if r["k"] == "rules" and r["p"] is not None)
+    if len(rows) > MAX_LITERAL_PATTERNS + 2:
+        return monitored.count(), rule_specs.count(), None
+    n_rules = sum(r["count"] for r in rows if r["k"] == "rules")
+    return n_tables, n_rules, patterns
 
 
 def auth_failed(database_name: Column, table_name: Column, opcode: Column) -> Column:

@@ -31,7 +31,7 @@ class GateTables:
 
     @property
     def messages(self) -> DataFrame:
-        return self.table("change_messages")
+        return spread_scan(self.table("change_messages"))
 
     @property
     def monitored(self) -> DataFrame:
@@ -58,6 +58,17 @@ class GateTables:
         return self.table("offset_commits")
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Decoding JSON is CPU-bound; a small file with few row groups would
+    otherwise be decoded by one or two tasks.  Large inputs already split
+    into many more partitions than cores and are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def load_tables(spark: SparkSession, root: str) -> GateTables:
     """Bind the tables under ``root`` and apply the gate's session settings."""
     ensure_conf(spark)
