@@ -47,7 +47,7 @@ def spark_type_name(declared: str | None) -> str:
     """Spark type name for a declared type; unknown or missing is string."""
     if declared is None:
         return "string"
-    return DECLARED_TYPES.get(declared.strip().upper(), "string")
+    return DECLARED_TYPES.get(declared.upper(), "string")
 
 
 def spark_type(declared: str | None) -> T.DataType:
@@ -56,7 +56,7 @@ def spark_type(declared: str | None) -> T.DataType:
 
 def spark_type_column(declared: Column) -> Column:
     """The same mapping as a Column over a declared-type column."""
-    upper = F.upper(F.trim(declared))
+    upper = F.upper(declared)
     expr = F.lit("string")
     for name, target in reversed(list(DECLARED_TYPES.items())):
         expr = F.when(upper == F.lit(name), F.lit(target)).otherwise(expr)
