@@ -76,7 +76,7 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
     Adds ``decoded`` (the value is a JSON object or ``null``, ``data`` is an
     array or absent, and ``data[0]``, when present, is an object),
     ``record_count`` and ``records`` (array of ``struct<rec, is_object>``).
-    Undecodable messages get ``decoded = false`` and NULL records.
+    Undecodable messages get ``decoded = false`` and NULL count and records.
     """
     value = F.col(value_col)
     # The strict parse runs once per row in its own projection; the CASE below
@@ -113,7 +113,7 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
     return parsed.select(
         *[c for c in messages.columns],
         decoded.alias("decoded"),
-        F.when(decoded, F.size(recs)).otherwise(F.lit(0)).alias("record_count"),
+        F.when(decoded, F.size(recs)).alias("record_count"),
         F.when(decoded, recs).alias("records"),
     )
 

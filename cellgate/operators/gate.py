@@ -182,7 +182,6 @@ def apply_gates(records: DataFrame, config: GateConfig, time_col: str = "kafka_t
     judged = staged.select(
         *[c for c in staged.columns if c != "_version"],
         F.when(checked, F.col("_version.rules_version")).alias("rules_version"),
-        F.when(checked, F.col("_version.rules")).alias("applied_rules"),
         F.coalesce(viol, F.array().cast("array<struct<field_name:string,rule_id:bigint,rule_seq:int,"
                                         "rule_type:string,code:string,value:string,message:string>>"))
         .alias("violations"),

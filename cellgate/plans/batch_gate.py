@@ -2,8 +2,9 @@
 
 Stages:
 1. judge every landed message (narrow: decode, broadcast config join, checks);
-2. drop redelivered copies and stage the verdicts once, partitioned by route
-   and table, with a salt so one hot table spreads over many files and tasks;
+2. drop redelivered copies and stage the verdicts once, partitioned by target
+   table and rebalanced by AQE, so one hot table spreads over many files and
+   tasks while small tables get one file each;
 3. per target table, read only its staged partition (partition pruning) and
    append typed rows to the clean or quarantine table, or keep the raw record
    in the unrouted table.
@@ -17,7 +18,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,12 +87,21 @@ def staged_verdicts(run: GateRun, salt: int = DEFAULT_SALT) -> DataFrame:
         routes(F.col("_has_schema")).alias("route"),
         record_id(F.col("_topic_ordinal"), F.col("kafka_partition"), F.col("kafka_offset")).alias("record_id"),
         F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(salt)).alias("_salt"),
-    )
+    ).withColumn("_target", target_key(F.col("route"), F.col("table_name")))
+
+
+def target_key(route: Column, table_name: Column) -> Column:
+    """Staging partition of a verdict: its target table for routed rows.
+
+    Routed rows belong to tables with a declared schema, whose names are
+    configuration values; everything else shares one partition per route.
+    """
+    return F.when(route.isin("clean", "quarantine"), F.concat(route, F.lit(":"), table_name)).otherwise(route)
 
 
 def _write_target(spark: SparkSession, staged: DataFrame, route: str, table: str, prefix: str,
                   fields, out_dir: str, batch_id: int, stamp) -> tuple[str, str, str]:
-    part = staged.where((F.col("route") == route) & (F.col("table_name") == table))
+    part = staged.where(F.col("_target") == F.lit(f"{route}:{table}"))
     if route == "clean":
         name, rows = table, clean_rows(part, fields)
     else:
@@ -113,7 +123,9 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
     run = run or GateRun(spark, root)
     staged_path = target_path(out_dir, STAGED)
     staged = staged_verdicts(run, salt)
-    to_write = staged.repartition("route", "table_name", "_salt").drop("_salt")
+    # AQE rebalances by target: small tables land in one file, a hot table is
+    # split into advisory-size files instead of one huge task.
+    to_write = staged.drop("_salt").hint("rebalance", "_target")
     if observation is not None:
         to_write = to_write.observe(
             observation,
@@ -121,10 +133,11 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
             F.count_if(F.col("success")).alias("valid"),
             F.count_if(~F.col("success")).alias("invalid"),
         )
-    write_batch(to_write, staged_path, batch_id, partition_by=("route",))
+    write_batch(to_write, staged_path, batch_id, partition_by=("_target",))
     written = spark.read.schema(
         T.StructType(staged.drop("_salt").schema.fields + [T.StructField("batch_id", T.LongType())])
     ).parquet(staged_path).where(F.col("batch_id") == batch_id)
+    unrouted = written.where(F.col("_target") == "unrouted")
 
     # The list of targets is one row per route and table: configuration-sized.
     targets = (
@@ -145,7 +158,6 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
             result.outputs[name] = (route, path)
             result.row_counts[name] = result.row_counts.get(name, 0) + count
 
-    unrouted = written.where(F.col("route") == "unrouted")
     unrouted_path = target_path(out_dir, UNROUTED)
     write_batch(unrouted_rows(unrouted), unrouted_path, batch_id)
     n_unrouted = unrouted.count()
