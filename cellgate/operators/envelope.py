@@ -181,10 +181,25 @@ def later_records(decoded: DataFrame, dialects: tuple[str, ...] = ("v2", "v1"))
     )
 
 
+def _groupable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.StructType):
+        return all(_groupable(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _groupable(dtype.elementType)
+    return True
+
+
 def distinct_records(df: DataFrame, key: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
     """Keep one row per landed record; redelivered copies are identical.
 
     Placed after the narrow decode and checks, so the shuffle carries only the
-    columns a caller still needs (Catalyst prunes the unused ones).
+    columns a caller still needs.  Because copies are identical, a plain
+    ``distinct`` over the projected columns removes them with a hash
+    aggregate and map-side combining; only rows holding map columns (which
+    cannot be grouped) fall back to ``dropDuplicates`` on the key.
     """
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.distinct()
     return df.dropDuplicates(list(key))
