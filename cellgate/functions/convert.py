@@ -51,6 +51,9 @@ def spark_type_name(declared: str | None) -> str:
 
 
 def spark_type(declared: str | None) -> T.DataType:
+    """Spark type for a declared type name or a Spark type name."""
+    if declared in _SPARK_TYPES:
+        return _SPARK_TYPES[declared]
     return _SPARK_TYPES[spark_type_name(declared)]
 
 

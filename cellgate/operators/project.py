@@ -135,36 +135,69 @@ def record_id(topic_ordinal: Column, partition: Column, offset: Column) -> Colum
     return F.when(fits, packed).otherwise(hashed)
 
 
-def clean_rows(verdicts: DataFrame, fields: list[DeclaredField]) -> DataFrame:
-    """Clean-table rows: position, business columns, metadata, raw JSON."""
-    return verdicts.select(
-        "topic", "kafka_partition", "kafka_offset",
-        *typed_columns(fields),
-        "record_key",
-        convert_text(F.col("record_timestamp"), "timestamp_ntz").alias("record_timestamp"),
-        "opcode",
-        F.col("raw_value").alias("raw_data"),
-        F.col("kafka_ts").alias("log_timestamp"),
-    )
+_LINEAGE = ("topic", "kafka_partition", "kafka_offset")
+
 
+def stored_name(name: str, declared: set[str]) -> str:
+    """Name of a fixed column in a written table.
+
+    A fixed column (``id``, metadata, governance or position) whose name a
+    declared business column already uses, compared case-insensitively as
+    Spark does, is stored with a leading underscore.
+    """
+    while name.lower() in declared:
+        name = "_" + name
+    return name
+
+
+def _arrange(cols: list[Column], names: list[str], fields: list[DeclaredField], as_table: bool) -> list[Column]:
+    """Query order (position first) or table layout order (id first, position last)."""
+    if not as_table:
+        return [F.col(c) for c in _LINEAGE] + [c.alias(n) for c, n in zip(cols, names)]
+    declared = {f.name.lower() for f in fields}
+    fixed = {n for n in names if n not in {f.name for f in fields}}
+    out = [F.col("record_id").cast("bigint").alias(stored_name("id", declared))]
+    out += [c.alias(stored_name(n, declared) if n in fixed else n) for c, n in zip(cols, names)]
+    out += [F.col(c).alias(stored_name(c, declared)) for c in _LINEAGE]
+    return out
 
-def quarantine_rows(verdicts: DataFrame, fields: list[DeclaredField], write_time: Column | None = None) -> DataFrame:
+
+def clean_rows(verdicts: DataFrame, fields: list[DeclaredField], as_table: bool = False) -> DataFrame:
+    """Clean-table rows: business columns, record metadata and raw JSON.
+
+    ``as_table`` gives the written layout: ``id`` first, the record position last.
+    """
+    cols = [
+        *typed_columns(fields),
+        F.col("record_key"),
+        convert_text(F.col("record_timestamp"), "timestamp_ntz"),
+        F.col("opcode"),
+        F.col("raw_value"),
+        F.col("kafka_ts"),
+    ]
+    names = [f.name for f in fields] + [n for n, _ in CLEAN_TAIL]
+    return verdicts.select(*_arrange(cols, names, fields, as_table))
+
+
+def quarantine_rows(verdicts: DataFrame, fields: list[DeclaredField], write_time: Column | None = None,
+                    as_table: bool = False) -> DataFrame:
     """Quarantine-table rows: business columns plus governance columns."""
     stamp = write_time if write_time is not None else F.current_timestamp().cast("timestamp_ntz")
     reason = F.coalesce(F.col("error_fields"), F.col("stage"))
-    return verdicts.select(
-        "topic", "kafka_partition", "kafka_offset",
+    cols = [
         *typed_columns(fields),
-        F.col("record_id").cast("bigint").alias("record_id"),
-        stamp.alias("dw_insert_time"),
-        F.lit(None).cast("timestamp_ntz").alias("dispute_settlement_time"),
-        F.concat(F.lit(RULE_DESCRIPTION_LABEL), reason, F.lit("]")).alias("rule_description"),
-        F.lit(None).cast("string").alias("dispute_ticket_no"),
-        F.lit(None).cast("string").alias("inspection_job_id"),
-        F.lit(GOVERNANCE_SOURCE).alias("source"),
-        F.lit(None).cast("string").alias("source_dept_id"),
-        F.col("kafka_ts").alias("log_timestamp"),
-    )
+        F.col("record_id").cast("bigint"),
+        stamp,
+        F.lit(None).cast("timestamp_ntz"),
+        F.concat(F.lit(RULE_DESCRIPTION_LABEL), reason, F.lit("]")),
+        F.lit(None).cast("string"),
+        F.lit(None).cast("string"),
+        F.lit(GOVERNANCE_SOURCE),
+        F.lit(None).cast("string"),
+        F.col("kafka_ts"),
+    ]
+    names = [f.name for f in fields] + [n for n, _ in QUARANTINE_TAIL]
+    return verdicts.select(*_arrange(cols, names, fields, as_table))
 
 
 def routes(has_schema: Column) -> Column:

@@ -15,6 +15,7 @@ the same batch id leaves each record exactly once in every output.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -22,18 +23,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellgate.functions.convert import convert_text, spark_type_column
+from cellgate.functions.convert import convert_text, spark_type, spark_type_column
 from cellgate.functions.text import is_present
 from cellgate.operators.envelope import MESSAGE_KEY
 from cellgate.operators.gate import VERDICT_COLUMNS, sized_broadcast
 from cellgate.operators.project import (
+    CLEAN_TAIL,
     DEFAULT_PREFIX,
+    QUARANTINE_TAIL,
     clean_rows,
     declared_fields,
     quarantine_rows,
     record_id,
     routes,
     schemas_for,
+    stored_name,
     target_layouts,
 )
 from cellgate.plans.context import GateRun
@@ -103,14 +107,89 @@ def _write_target(spark: SparkSession, staged: DataFrame, route: str, table: str
                   fields, out_dir: str, batch_id: int, stamp) -> tuple[str, str, str]:
     part = staged.where(F.col("_target") == F.lit(f"{route}:{table}"))
     if route == "clean":
-        name, rows = table, clean_rows(part, fields)
+        name, rows = table, clean_rows(part, fields, as_table=True)
     else:
-        name, rows = prefix + table, quarantine_rows(part, fields, stamp)
+        name, rows = prefix + table, quarantine_rows(part, fields, stamp, as_table=True)
     path = target_path(out_dir, name)
     write_batch(rows, path, batch_id)
     return name, route, path
 
 
+LAYOUT_FILE = "_layout.json"
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        return
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def layout_schemas(run: GateRun) -> dict[str, T.StructType]:
+    """Stored schema of every clean and quarantine target (configuration-sized).
+
+    The declared layout plus the record position, with fixed columns renamed
+    where a declared column uses the same name.
+    """
+    declared = schemas_for(run.tables.fields)
+    prefixes = {r["table_name"]: r["invalid_prefix"] or DEFAULT_PREFIX
+                for r in run.tables.monitored.select("table_name", "invalid_prefix").collect()}
+    lineage = [("topic", T.StringType()), ("kafka_partition", T.IntegerType()), ("kafka_offset", T.LongType())]
+    out: dict[str, T.StructType] = {}
+    for table, fields in declared.items():
+        names = {f.name.lower() for f in fields}
+        body = [T.StructField(f.name, spark_type(f.type_name)) for f in fields]
+        for target, tail in ((table, CLEAN_TAIL), (prefixes.get(table, DEFAULT_PREFIX) + table, QUARANTINE_TAIL)):
+            head = [T.StructField(stored_name("id", names), T.LongType(), False)]
+            fixed = [T.StructField(stored_name(n, names), spark_type(t)) for n, t in tail]
+            pos = [T.StructField(stored_name(n, names), t) for n, t in lineage]
+            out[target] = T.StructType(head + body + fixed + pos)
+    return out
+
+
+def ensure_targets(spark: SparkSession, run: GateRun, out_dir: str) -> dict[str, T.StructType]:
+    """Create every declared target that does not exist yet.
+
+    A target is its folder plus a layout file holding its schema; data files
+    arrive with the first records.  No Spark job is needed per table.
+    """
+    schemas = layout_schemas(run)
+    for name, schema in schemas.items():
+        _write_text(spark, f"{target_path(out_dir, name)}/{LAYOUT_FILE}", schema.json())
+    return schemas
+
+
+def read_target(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """An output table, read with its recorded layout when it has one."""
+    path = target_path(out_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/{LAYOUT_FILE}")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return spark.read.parquet(path)
+    stream = fs.open(p)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    schema = T.StructType.fromJson(json.loads(text))
+    return spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
+
+
+def register_targets(spark: SparkSession, out_dir: str, schemas: dict[str, T.StructType]) -> None:
+    """Make each target queryable by name, empty ones included."""
+    for name, schema in schemas.items():
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        spark.read.schema(full).parquet(target_path(out_dir, name)).createOrReplaceTempView(
+            f"`{name.replace('`', '``')}`")
+
+
 def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int = 0,
                    salt: int = DEFAULT_SALT, parallel_writes: int = 16, run: GateRun | None = None,
                    register: bool = True, observation=None) -> GateResult:
@@ -121,6 +200,7 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
     invalid counts while the verdicts are staged.
     """
     run = run or GateRun(spark, root)
+    layouts = ensure_targets(spark, run, out_dir)
     staged_path = target_path(out_dir, STAGED)
     staged = staged_verdicts(run, salt)
     # AQE rebalances by target: small tables land in one file, a hot table is
@@ -165,8 +245,9 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
         result.outputs[UNROUTED] = ("unrouted", unrouted_path)
         result.row_counts[UNROUTED] = n_unrouted
     if register:
-        for name, (_, path) in result.outputs.items():
-            register_view(spark, name, path)
+        register_targets(spark, out_dir, layouts)
+        if UNROUTED in result.outputs:
+            register_view(spark, UNROUTED, result.outputs[UNROUTED][1])
     result.staged = written
     return result
 

@@ -35,3 +35,12 @@ def test_clean_rows_follow_declared_schema(spark, sf0001):
     declared = [r.column_name for r in layout if r.column_name != "id"]
     assert [c for c in clean.columns if c in declared] == declared
     assert dict(clean.dtypes)["age"] == "int" and dict(clean.dtypes)["citizen"] == "decimal(10,2)"
+
+
+def test_every_declared_target_is_queryable(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="cellgate-out-")
+    result = run_batch_gate(spark, sf0001, out)
+    targets = {r.target_table for r in target_schemas(spark, sf0001).select("target_table").distinct().collect()}
+    for name in targets:
+        rows = spark.table(f"`{name}`").count()
+        assert rows == result.row_counts.get(name, 0), name
