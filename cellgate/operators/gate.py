@@ -140,19 +140,28 @@ def auth_failed(database_name: Column, table_name: Column, opcode: Column) -> Co
 
 
 def envelope_stage(decoded: Column, record_count: Column, database_name: Column, table_name: Column,
-                   opcode: Column, after: Column, configured: Column, skip: Column) -> Column:
-    """First envelope gate a record fails, else 'skipped' or 'checked'."""
+                   opcode: Column, after: Column, configured: Column, skip: Column,
+                   source_type: Column | None = None, source_types: tuple[str, ...] | None = None) -> Column:
+    """First envelope gate a record fails, else 'skipped' or 'checked'.
+
+    ``source_types``, when given, also fails records whose source type is not
+    exactly one of them at the metadata gate (off by default).
+    """
+    meta_bad = auth_failed(database_name, table_name, opcode)
+    if source_types is not None and source_type is not None:
+        meta_bad = meta_bad | ~F.coalesce(source_type.isin(*source_types), F.lit(False))
     return (
         F.when(~decoded, F.lit("system"))
         .when(record_count == 0, F.lit("empty"))
-        .when(auth_failed(database_name, table_name, opcode), F.lit("auth"))
+        .when(meta_bad, F.lit("auth"))
         .when(after.isNull(), F.lit("structure"))
         .when(configured & F.coalesce(skip, F.lit(False)), F.lit("skipped"))
         .otherwise(F.lit("checked"))
     )
 
 
-def apply_gates(records: DataFrame, config: GateConfig, time_col: str = "kafka_ts") -> DataFrame:
+def apply_gates(records: DataFrame, config: GateConfig, time_col: str = "kafka_ts",
+                source_types: tuple[str, ...] | None = None) -> DataFrame:
     """Stage, rule checks and verdict for decoded records.
 
     ``records`` holds the columns of ``first_records`` (or ``later_records``;
@@ -167,6 +176,7 @@ def apply_gates(records: DataFrame, config: GateConfig, time_col: str = "kafka_t
     envelope = envelope_stage(
         decoded, F.col("record_count"), F.col("database_name"), F.col("table_name"),
         F.col("opcode"), F.col("after"), configured, F.col("_cfg_skip"),
+        F.col("source_type"), source_types,
     )
     version = version_at(F.col("_cfg_versions"), ts)
     checked = (F.col("envelope_stage") == "checked") & F.col("configured")

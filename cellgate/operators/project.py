@@ -200,6 +200,21 @@ def quarantine_rows(verdicts: DataFrame, fields: list[DeclaredField], write_time
     return verdicts.select(*_arrange(cols, names, fields, as_table))
 
 
+def poison_rows(verdicts: DataFrame) -> DataFrame:
+    """Messages that did not decode, with key, raw text and why."""
+    raw = F.col("raw_value")
+    reason = F.when(raw.isNull(), F.lit("null")).when(is_blank(raw), F.lit("blank")).otherwise(F.lit("malformed"))
+    return verdicts.where(F.col("stage") == "system").select(
+        *_LINEAGE, "record_key", raw, reason.alias("reason"), F.col("kafka_ts").alias("log_timestamp"))
+
+
+def delete_rows(verdicts: DataFrame) -> DataFrame:
+    """Delete changes that reached the rules or skip gate, with their key value."""
+    key_value = F.when(F.col("keyfields").isNotNull(), F.try_element_at("after", F.col("keyfields")))
+    return verdicts.where((F.col("opcode") == "D") & F.col("stage").isin("passed", "skipped", "rules")).select(
+        *_LINEAGE, "table_name", F.col("keyfields").alias("key_field"), key_value.alias("key_value"), "success")
+
+
 def routes(has_schema: Column) -> Column:
     """Where a verdict is written: clean, quarantine, unrouted, or nowhere."""
     no_target = is_blank(F.col("table_name")) | ~has_schema

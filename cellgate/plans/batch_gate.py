@@ -33,6 +33,8 @@ from cellgate.operators.project import (
     QUARANTINE_TAIL,
     clean_rows,
     declared_fields,
+    delete_rows,
+    poison_rows,
     quarantine_rows,
     record_id,
     routes,
@@ -46,12 +48,14 @@ from cellgate.sources.sinks import register_view, target_path, write_batch
 
 UNROUTED = "_unrouted"
 STAGED = "_verdicts"
+POISON = "_poison"
+DELETES = "_deletes"
 
 # Rows of one table are spread over this many files per batch.
 DEFAULT_SALT = 16
 
 _STAGED_EXTRA = (
-    "kafka_ts", "raw_value", "record_timestamp", "after", "invalid_prefix", "violated_fields",
+    "kafka_ts", "raw_value", "record_timestamp", "keyfields", "after", "invalid_prefix", "violated_fields",
     "_has_schema", "_topic_ordinal",
 )
 
@@ -160,11 +164,23 @@ def ensure_targets(spark: SparkSession, run: GateRun, out_dir: str) -> dict[str,
     arrive with the first records.  No Spark job is needed per table.
     """
     schemas = layout_schemas(run)
+    existing = _listed_names(spark, out_dir)
     for name, schema in schemas.items():
-        _write_text(spark, f"{target_path(out_dir, name)}/{LAYOUT_FILE}", schema.json())
+        if target_path(out_dir, name).rsplit("/", 1)[-1] not in existing:
+            _write_text(spark, f"{target_path(out_dir, name)}/{LAYOUT_FILE}", schema.json())
     return schemas
 
 
+def _listed_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names directly under ``folder`` (one listing call; empty when it is missing)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return set()
+    return {status.getPath().getName() for status in fs.listStatus(p)}
+
+
 def read_target(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """An output table, read with its recorded layout when it has one."""
     path = target_path(out_dir, name)
@@ -240,6 +256,9 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
 
     unrouted_path = target_path(out_dir, UNROUTED)
     write_batch(unrouted_rows(unrouted), unrouted_path, batch_id)
+    # Side outputs: undecodable messages and deletes, each record once per batch.
+    write_batch(poison_rows(written), target_path(out_dir, POISON), batch_id)
+    write_batch(delete_rows(written), target_path(out_dir, DELETES), batch_id)
     n_unrouted = unrouted.count()
     if n_unrouted:
         result.outputs[UNROUTED] = ("unrouted", unrouted_path)

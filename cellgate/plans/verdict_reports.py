@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgate.functions.text import parse_timestamp_text
 from cellgate.operators.gate import VERDICT_COLUMNS
+from cellgate.operators.project import delete_rows
 from cellgate.plans.context import GateRun
 
 # The six person fields the quality dashboard breaks rejects down by, in the
@@ -181,13 +182,14 @@ def recent_rejects(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def delete_route(spark: SparkSession, root: str) -> DataFrame:
-    """Delete changes that reached the rules or skip gate, with their key value."""
+    """Delete changes that reached the rules or skip gate, with their key value.
+
+    The batch gate writes the same rows to its delete output.
+    """
     run = GateRun(spark, root)
-    key_value = F.when(F.col("keyfields").isNotNull(), F.try_element_at("after", F.col("keyfields")))
-    return run.records(
-        "table_name", F.col("keyfields").alias("key_field"), key_value.alias("key_value"), "success",
-        where=(F.col("opcode") == "D") & F.col("stage").isin("passed", "skipped", "rules"),
-    )
+    recs = run.records("table_name", "opcode", "stage", "keyfields", "after", "success",
+                       where=(F.col("opcode") == "D") & F.col("stage").isin("passed", "skipped", "rules"))
+    return delete_rows(recs)
 
 
 def single_table_verdicts(spark: SparkSession, root: str, table: str = "orderinfo") -> DataFrame:

@@ -84,3 +84,19 @@ def test_every_rule_is_audited(spark, sf001):
         if r["enabled"]:
             shadowed = "shadowed" in problems[r["rule_id"]]
             assert shadowed == (eff[(r["table_name"], r["rules_version"], r["field_name"])] != r["rule_id"])
+
+
+def test_resume_from_restart_positions(spark, sf001):
+    import json
+
+    from pyspark.sql import functions as F
+
+    positions = env.restart_positions(spark, sf001)
+    group = positions.first().group_id
+    offsets = json.loads(env.starting_offsets(positions, group))
+    rows = positions.where(F.col("group_id") == group).collect()
+    assert sum(len(v) for v in offsets.values()) == len(rows)
+    msgs = spark.read.parquet(os.path.join(sf001, "change_messages.parquet"))
+    pending = env.pending_messages(msgs, positions, group)
+    distinct = pending.select("topic", "kafka_partition", "kafka_offset").distinct().count()
+    assert distinct == sum(r.pending for r in rows)
