@@ -89,6 +89,7 @@ class GateConfig:
 
     tables: DataFrame
     patterns: list[str] | None
+    broadcast: bool = True
 
 
 def gate_config(monitored: DataFrame, rule_specs: DataFrame) -> GateConfig:
@@ -105,7 +106,7 @@ def gate_config(monitored: DataFrame, rule_specs: DataFrame) -> GateConfig:
     # One row per monitored table (names are unique), carrying its rule arrays,
     # so the two input row counts bound what is broadcast.
     fits = n_tables <= MAX_BROADCAST_ROWS and n_rules <= MAX_BROADCAST_RULES
-    return GateConfig(tables=F.broadcast(tables) if fits else tables, patterns=patterns)
+    return GateConfig(tables=F.broadcast(tables) if fits else tables, patterns=patterns, broadcast=fits)
 
 
 def config_profile(monitored: DataFrame, rule_specs: DataFrame) -> tuple[int, int, list[str] | None]:

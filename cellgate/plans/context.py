@@ -5,12 +5,27 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellgate.operators.envelope import MESSAGE_KEY, decode_messages, distinct_records, first_records
 from cellgate.operators.gate import GateConfig, as_records, gate_config, judge_later_records, judge_messages
 from cellgate.sources.tables import GateTables, load_tables
 
 
+_CONFIGS: dict[tuple, GateConfig] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> int:
+    """Latest modification time under ``path`` (a file or a dataset folder)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    if not status.isDirectory():
+        return int(status.getModificationTime())
+    return max([int(status.getModificationTime())] + [int(c.getModificationTime()) for c in fs.listStatus(p)])
+
+
 class GateRun:
     """One gate run over the tables of a folder.
 
@@ -39,7 +54,18 @@ class GateRun:
 
     @cached_property
     def config(self) -> GateConfig:
-        return gate_config(self.tables.monitored, self.rules)
+        if self._rules is not None:
+            return gate_config(self.tables.monitored, self.rules)
+        key = (self.spark.sparkContext.applicationId, self.tables.root,
+               _stamp(self.spark, self.tables.path("monitored_tables")),
+               _stamp(self.spark, self.tables.path("rule_specs")))
+        if key not in _CONFIGS:
+            built = gate_config(self.tables.monitored, self.rules)
+            # The configuration is small (one row per monitored table); keeping
+            # it cached lets every report of the session reuse it.
+            _CONFIGS[key] = GateConfig(tables=F.broadcast(built.tables.cache()) if built.broadcast
+                                       else built.tables, patterns=built.patterns, broadcast=built.broadcast)
+        return _CONFIGS[key]
 
     @cached_property
     def judged(self) -> DataFrame:

@@ -26,8 +26,11 @@ class GateTables:
     spark: SparkSession
     root: str
 
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))
 
     @property
     def messages(self) -> DataFrame:
