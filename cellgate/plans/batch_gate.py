@@ -122,19 +122,34 @@ def _write_target(spark: SparkSession, staged: DataFrame, route: str, table: str
 LAYOUT_FILE = "_layout.json"
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    p, fs = _fs(spark, path)
+    if fs.exists(p) and not replace:
         return
-    out = fs.create(p, False)
+    out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
 
 
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def layout_schemas(run: GateRun) -> dict[str, T.StructType]:
     """Stored schema of every clean and quarantine target (configuration-sized).
 
@@ -160,17 +175,31 @@ def layout_schemas(run: GateRun) -> dict[str, T.StructType]:
 def ensure_targets(spark: SparkSession, run: GateRun, out_dir: str) -> dict[str, T.StructType]:
     """Create every declared target that does not exist yet.
 
-    A target is its folder plus a layout file holding its schema; data files
-    arrive with the first records.  No Spark job is needed per table.
+    The output folder's layout catalog (one file, JSON Lines of target name
+    and schema) records each target's schema; a target's data files arrive
+    with its first records.  Targets already in the catalog keep their layout.
     """
     schemas = layout_schemas(run)
-    existing = _listed_names(spark, out_dir)
-    for name, schema in schemas.items():
-        if target_path(out_dir, name).rsplit("/", 1)[-1] not in existing:
-            _write_text(spark, f"{target_path(out_dir, name)}/{LAYOUT_FILE}", schema.json())
+    catalog = read_layouts(spark, out_dir)
+    missing = {n: s for n, s in schemas.items() if n not in catalog}
+    if missing:
+        catalog.update(missing)
+        lines = "\n".join(json.dumps({"table": n, "schema": s.jsonValue()}) for n, s in sorted(catalog.items()))
+        _write_text(spark, f"{out_dir.rstrip('/')}/{LAYOUT_FILE}", lines + "\n", replace=True)
     return schemas
 
 
+def read_layouts(spark: SparkSession, out_dir: str) -> dict[str, T.StructType]:
+    """Target schemas recorded in an output folder's layout catalog."""
+    text = _read_text(spark, f"{out_dir.rstrip('/')}/{LAYOUT_FILE}")
+    out = {}
+    for line in (text or "").splitlines():
+        if line.strip():
+            entry = json.loads(line)
+            out[entry["table"]] = T.StructType.fromJson(entry["schema"])
+    return out
+
+
 def _listed_names(spark: SparkSession, folder: str) -> set[str]:
     """Names directly under ``folder`` (one listing call; empty when it is missing)."""
     jvm = spark.sparkContext._jvm
@@ -183,32 +212,31 @@ def _listed_names(spark: SparkSession, folder: str) -> set[str]:
 
 def read_target(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """An output table, read with its recorded layout when it has one."""
+    schema = read_layouts(spark, out_dir).get(name)
     path = target_path(out_dir, name)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/{LAYOUT_FILE}")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    if schema is None:
         return spark.read.parquet(path)
-    stream = fs.open(p)
-    try:
-        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    schema = T.StructType.fromJson(json.loads(text))
-    return spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    if target_path(out_dir, name).rsplit("/", 1)[-1] not in _listed_names(spark, out_dir):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
 def register_targets(spark: SparkSession, out_dir: str, schemas: dict[str, T.StructType]) -> None:
     """Make each target queryable by name, empty ones included."""
+    present = _listed_names(spark, out_dir)
     for name, schema in schemas.items():
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        spark.read.schema(full).parquet(target_path(out_dir, name)).createOrReplaceTempView(
-            f"`{name.replace('`', '``')}`")
+        if target_path(out_dir, name).rsplit("/", 1)[-1] in present:
+            df = spark.read.schema(full).parquet(target_path(out_dir, name))
+        else:
+            df = spark.createDataFrame([], full)
+        df.createOrReplaceTempView(f"`{name.replace('`', '``')}`")
 
 
 def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int = 0,
                    salt: int = DEFAULT_SALT, parallel_writes: int = 16, run: GateRun | None = None,
-                   register: bool = True, observation=None) -> GateResult:
+                   register: bool = False, observation=None) -> GateResult:
     """Judge all landed messages and write clean, quarantine and unrouted outputs.
 
     ``run`` may carry other messages (a micro-batch) or a rule snapshot;
@@ -286,7 +314,7 @@ def quality_gate_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def result_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Result tables written by the batch gate, with kind and row count."""
-    result = run_batch_gate(spark, root, run_dir(spark, "quality-gate"))
+    result = run_batch_gate(spark, root, run_dir(spark, "quality-gate"), register=True)
     rows = [(name, kind, result.row_counts[name]) for name, (kind, _) in sorted(result.outputs.items())]
     return spark.createDataFrame(rows, "result_table string, kind string, row_count bigint")
 

@@ -39,7 +39,7 @@ def test_clean_rows_follow_declared_schema(spark, sf0001):
 
 def test_every_declared_target_is_queryable(spark, sf0001):
     out = tempfile.mkdtemp(prefix="cellgate-out-")
-    result = run_batch_gate(spark, sf0001, out)
+    result = run_batch_gate(spark, sf0001, out, register=True)
     targets = {r.target_table for r in target_schemas(spark, sf0001).select("target_table").distinct().collect()}
     for name in targets:
         rows = spark.table(f"`{name}`").count()
