@@ -148,7 +148,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     sizes = candidates.groupBy("component").agg(F.count("*").alias("n"))
     members = candidates.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "n")
-    sets = (texts.join(members, "doc_id").select("text", "doc_id", "component", "n")
+    # The members grow with the corpus: merging sorted sides is the join for any size.
+    sets = (texts.hint("merge").join(members, "doc_id").select("text", "doc_id", "component", "n")
             .mapInArrow(_shingle_sets, "shingles binary, doc_id bigint, component bigint, n bigint"))
     links = _verified(sets, similarity)
     classes = components(links)
@@ -192,4 +193,4 @@ def near_dedup_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """The documents without near duplicates: of each class, the one with the least id."""
     mark = unused_name(docs, "class_id")
     copies = near_duplicates(docs).where("doc_id <> class_id").select(F.col("doc_id").alias(mark))
-    return docs.join(copies, docs["doc_id"] == copies[mark], "left_anti")
+    return docs.hint("merge").join(copies, docs["doc_id"] == copies[mark], "left_anti")
