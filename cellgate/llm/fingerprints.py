@@ -122,7 +122,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     lengths = docs.groupBy("doc_id").agg(F.max(F.struct(whole_text().alias("text"), quarter.alias("quarter")))["quarter"].alias("quarter"))
     heads = (texts.join(following.join(lengths, "doc_id").select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), "quarter"), "doc_id")
              .select(F.col("before").alias("doc_id"), F.col("doc_id").alias("next_id"), F.expr("substring(text, 1, quarter)").alias("head")))
-    both = texts.join(heads, "doc_id").select(
+    both = texts.hint("merge").join(heads, "doc_id").select(
         "doc_id", "next_id", F.length("text").cast("bigint").alias("n_chars"), "text",
         F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 4) AS int))"), "head").alias("edited"))
     marked = add_fingerprint(add_fingerprint(both, "text", bits, "own"), "edited", bits, "changed")

@@ -182,7 +182,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     suffixes = saved(texts.mapInArrow(_suffixes, "doc_id bigint, place int, seed bigint"), "suffixes")
     shared = suffixes.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
     places = suffixes.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    around = saved(texts.join(places, "doc_id").select("text", "doc_id", "places")
+    around = saved(texts.hint("merge").join(places, "doc_id").select("text", "doc_id", "places")
                    .mapInArrow(_surroundings, "seed bigint, around binary, doc_id bigint, place int"), "surroundings")
 
     tasks = -(-around.count() // TASK_SUFFIXES) or 1
@@ -231,7 +231,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the given passages taken out of ``text``; documents stay, even if little remains."""
     spans, own = unused_name(docs, "spans"), unused_name(docs, "own_id")
     grouped = passages.groupBy(F.col("doc_id").alias(own)).agg(F.collect_list(F.struct("start_word", "end_word")).alias(spans))
-    joined = docs.join(grouped, docs["doc_id"] == grouped[own], "left")
+    joined = docs.hint("merge").join(grouped, docs["doc_id"] == grouped[own], "left")
     return joined.withColumn("text", _without("text", spans)).drop(spans, own)
 
 
