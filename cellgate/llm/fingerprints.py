@@ -118,13 +118,13 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     documents = docs.count()
     bits = lexicon(docs, whole_text(), documents)
     following = next_ids(docs.select("doc_id").distinct(), documents)
-    quarter = F.floor(F.length("text") / 4).cast("int")
-    lengths = docs.groupBy("doc_id").agg(F.max(F.struct(whole_text().alias("text"), quarter.alias("quarter")))["quarter"].alias("quarter"))
+    lengths = docs.groupBy("doc_id").agg(F.max(F.floor(F.length(whole_text()) / 4).cast("int")).alias("quarter"))
     heads = (texts.join(following.join(lengths, "doc_id").select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), "quarter"), "doc_id")
              .select(F.col("before").alias("doc_id"), F.col("doc_id").alias("next_id"), F.expr("substring(text, 1, quarter)").alias("head")))
     both = texts.hint("merge").join(heads, "doc_id").select(
         "doc_id", "next_id", F.length("text").cast("bigint").alias("n_chars"), "text",
-        F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 4) AS int))"), "head").alias("edited"))
+        F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 4) AS int))"),
+                 F.expr("substring(head, 1, cast(floor(length(text) / 4) AS int))")).alias("edited"))
     marked = add_fingerprint(add_fingerprint(both, "text", bits, "own"), "edited", bits, "changed")
     marked = saved(marked.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "changed"), "fingerprints")
     after = marked.select(F.col("doc_id").alias("next_id"), F.col("own").alias("after"))
