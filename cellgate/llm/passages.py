@@ -180,7 +180,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     share_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     suffixes = saved(texts.mapInArrow(_suffixes, "doc_id bigint, place int, seed bigint"), "suffixes")
-    shared = suffixes.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
+    # Counted and written first, so that the join can split the suffixes of a very common passage.
+    shared = saved(suffixes.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed"), "seeds")
     places = suffixes.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     around = saved(texts.hint("merge").join(places, "doc_id").select("text", "doc_id", "places")
                    .mapInArrow(_surroundings, "seed bigint, around binary, doc_id bigint, place int"), "surroundings")
