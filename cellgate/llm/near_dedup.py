@@ -133,8 +133,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Texts belong together if a chain of texts, each with a Jaccard similarity
     of at least ``similarity`` to the next, connects them.  NULL, empty and
-    blank texts have no shingles and are only grouped with equal texts, where
-    NULL equals the empty text.
+    blank texts have no words and form one class.  Rows with the same id count
+    as one document.
     """
     share_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
