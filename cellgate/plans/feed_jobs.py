@@ -136,9 +136,8 @@ def fault_detection_rate(spark: SparkSession, root: str, seed: int = DEFAULT_SEE
                             (F.col("caught") / F.col("injected")).cast("double").alias("catch_rate"))
 
 
-# Characters for synthetic person names: common surnames, then given-name characters.
-SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗郑梁谢宋唐许韩冯邓曹彭曾肖田董袁潘于蒋蔡余杜叶程苏魏吕丁任沈姚卢姜崔钟谭陆汪范金石廖贾夏韦付方白邹孟熊秦邱江尹薛闫段雷侯龙史陶黎贺顾毛郝龚邵万钱严覃武戴莫孔向汤"
-GIVEN = "伟芳娜敏静丽强磊军洋勇艳杰娟涛明超秀霞平刚桂英华玉萍红鹏飞浩宇晨欣怡嘉俊子轩博文思远晓梦雨涵佳琪雪婷鑫宁诚乐天清萱远杰"
+# Synthetic person names are made of characters of the basic CJK block.
+NAME_FIRST, NAME_LAST = 0x4E00, 0x9FA5
 # Leading six digits of resident ID numbers (region codes) used for synthetic IDs.
 ID_REGIONS = ("110101", "310101", "320102", "320508", "330102", "350103", "370102", "410105", "420102", "440103")
 # Resident ID check digit: weights of the 17 digits, and the digit for each remainder mod 11.
@@ -157,15 +156,15 @@ def _idcard(seed: int, ident: Column) -> Column:
     return F.concat(body, F.substring(F.lit(ID_CHECK), (total % 11 + 1).cast("int"), 1))
 
 
-def _pick_chars(seed: int, ident: Column, alphabet: str, salt: str) -> Column:
-    i = F.floor(uniform(seed, ident, F.lit(salt)) * len(alphabet)).cast("int") + 1
-    return F.substring(F.lit(alphabet), i, 1)
+def _name_char(seed: int, ident: Column, salt: str) -> Column:
+    code = F.floor(uniform(seed, ident, F.lit(salt)) * (NAME_LAST - NAME_FIRST + 1)) + NAME_FIRST
+    return F.decode(F.unhex(F.hex(code)), "UTF-16BE")
 
 
 def _name(seed: int, ident: Column) -> Column:
     three = uniform(seed, ident, F.lit("name-len")) < 0.5
-    return F.concat(_pick_chars(seed, ident, SURNAMES, "name-1"), _pick_chars(seed, ident, GIVEN, "name-2"),
-                    F.when(three, _pick_chars(seed, ident, GIVEN, "name-3")).otherwise(F.lit("")))
+    return F.concat(_name_char(seed, ident, "name-1"), _name_char(seed, ident, "name-2"),
+                    F.when(three, _name_char(seed, ident, "name-3")).otherwise(F.lit("")))
 
 
 def _uuid(seed: int, ident: Column) -> Column:
