@@ -119,8 +119,9 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
 
 
 def image_values(image: Column) -> Column:
-    """Cell values as text; NULL cells and NULL values are left out."""
-    kept = F.map_filter(image, lambda k, v: v.isNotNull() & v["value"].isNotNull())
+    """Cell values as text; of a repeated name the last counts, and NULL cells and NULL values are left out."""
+    last = F.map_from_entries(F.map_entries(image))
+    kept = F.map_filter(last, lambda k, v: v.isNotNull() & v["value"].isNotNull())
     return F.transform_values(kept, lambda k, v: v["value"])
 
 

@@ -246,6 +246,7 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
     run = run or GateRun(spark, root)
     layouts = ensure_targets(spark, run, out_dir)
     staged_path = target_path(out_dir, STAGED)
+    again = f"batch_id={batch_id}" in _listed_names(spark, staged_path)
     staged = staged_verdicts(run, salt)
     # AQE rebalances by target: small tables land in one file, a hot table is
     # split into advisory-size files instead of one huge task.
@@ -282,6 +283,13 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
             result.outputs[name] = (route, path)
             result.row_counts[name] = result.row_counts.get(name, 0) + count
 
+    if again:
+        # A target that this batch wrote before and has no rows for now is left without them.
+        for name, schema in layouts.items():
+            path = target_path(out_dir, name)
+            if name not in result.outputs and f"batch_id={batch_id}" in _listed_names(spark, path):
+                write_batch(spark.createDataFrame([], schema), path, batch_id)
+
     unrouted_path = target_path(out_dir, UNROUTED)
     write_batch(unrouted_rows(unrouted), unrouted_path, batch_id)
     # Side outputs: undecodable messages and deletes, each record once per batch.

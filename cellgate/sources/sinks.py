@@ -1,9 +1,9 @@
 """Writers for the gate's outputs.
 
 Every output is a Parquet dataset partitioned by ``batch_id``.  A write
-replaces only its own batch's partition (dynamic partition overwrite), so
-running a batch again, or replaying a streaming micro-batch after a crash,
-never writes a record twice.
+replaces all that its batch wrote before and nothing else, so running a batch
+again, or replaying a streaming micro-batch after a crash, never leaves a
+record twice.
 """
 
 from __future__ import annotations
@@ -22,18 +22,11 @@ def target_path(out_dir: str, table: str) -> str:
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Replace ``batch_id``'s rows of the dataset at ``path`` with ``df``."""
     (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *partition_by)
-        .parquet(path)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy(*partition_by).parquet(f"{path}/batch_id={int(batch_id)}")
     )
 
 
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def register_view(spark: SparkSession, name: str, path: str) -> None:
     """Make an output table queryable by name in this session."""
     spark.read.parquet(path).createOrReplaceTempView(f"`{name.replace('`', '``')}`")

@@ -44,3 +44,35 @@ def test_every_declared_target_is_queryable(spark, sf0001):
     for name in targets:
         rows = spark.table(f"`{name}`").count()
         assert rows == result.row_counts.get(name, 0), name
+
+
+def test_rerun_replaces_all_of_its_batch(spark, tmp_path):
+    from cellgate.sources.sinks import write_batch
+
+    path = str(tmp_path / "out")
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string"), path, 7, partition_by=("part",))
+    write_batch(spark.createDataFrame([(3, "a")], "n int, part string"), path, 8, partition_by=("part",))
+    write_batch(spark.createDataFrame([(2, "c")], "n int, part string"), path, 7, partition_by=("part",))
+    assert sorted(map(tuple, spark.read.parquet(path).select("batch_id", "n", "part").collect())) == [(7, 2, "c"), (8, 3, "a")]
+
+
+def test_two_runs_of_a_day_keep_both_sets_of_rejects(spark, tmp_path):
+    import datetime
+
+    from cellgate.plans.legacy_jobs import read_reject_log, write_reject_log
+
+    path, day = str(tmp_path / "log"), datetime.date(2026, 3, 3)
+    for batch, key in ((1, "x"), (2, "y"), (2, "z")):
+        write_reject_log(spark.createDataFrame([(key, day)], "record_key string, log_date date"), path, batch)
+    assert {r.record_key for r in read_reject_log(spark, path).collect()} == {"x", "z"}
+
+
+def test_repeated_cell_name_keeps_the_last(spark):
+    from pyspark.sql import functions as F
+
+    from cellgate.operators.envelope import decode_messages, first_records
+
+    value = '{"data":[{"tablename":"t","allfields":{"afterData":{"a":{"value":"old"},"a":{"value":"new"}}}}]}'
+    row = first_records(decode_messages(spark.createDataFrame([(value,)], "msg_value string"))).select(
+        F.size("after").alias("n"), F.try_element_at("after", F.lit("a")).alias("a")).first()
+    assert (row.n, row.a) == (1, "new")
