@@ -76,8 +76,7 @@ def convert_text(v: Column, type_name: str) -> Column:
     if type_name == "double":
         return F.when(t.rlike(JAVA_DOUBLE), t.try_cast("double"))
     if type_name == "decimal(10,2)":
-        exact = F.when(t.rlike(JAVA_DOUBLE), t.try_cast("decimal(38,18)"))
-        return F.round(exact, 2).try_cast("decimal(10,2)")
+        return F.when(t.rlike(JAVA_DOUBLE), t.try_cast("decimal(10,2)"))
     if type_name == "timestamp_ntz":
         return F.coalesce(parse_timestamp_text(t), epoch_millis_to_ntz(t))
     if type_name == "binary":

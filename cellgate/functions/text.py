@@ -27,8 +27,11 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 # Record and cell time stamps: date, time, optional fraction.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
-# Epoch milliseconds as digits only (at most 15, far inside the timestamp range).
-EPOCH_MILLIS = r"^[0-9]{1,15}$"
+# Epoch milliseconds: digits, with a leading minus before 1970.
+EPOCH_MILLIS = r"^-?[0-9]+$"
+
+# Time stamps are microseconds in 64 bits, so this is the greatest count of milliseconds.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 
 
 def java_trim(c: Column) -> Column:
@@ -66,8 +69,9 @@ def parse_timestamp_text(t: Column) -> Column:
 
 
 def epoch_millis_to_ntz(t: Column) -> Column:
-    """All-digit epoch milliseconds (UTC) as timestamp_ntz."""
+    """Epoch milliseconds (UTC) as timestamp_ntz, NULL outside the range of time stamps."""
+    millis = t.try_cast("bigint")
     return F.when(
-        t.rlike(EPOCH_MILLIS),
-        F.timestamp_millis(t.try_cast("bigint")).cast("timestamp_ntz"),
+        t.rlike(EPOCH_MILLIS) & millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS),
+        F.timestamp_millis(millis).cast("timestamp_ntz"),
     )

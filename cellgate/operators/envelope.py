@@ -29,11 +29,23 @@ RECORD = T.StructType(
     [T.StructField(n, T.StringType()) for n in META_FIELDS] + [T.StructField("allfields", ALLFIELDS)]
 )
 _CORRUPT = "_corrupt"
-ENVELOPE = T.StructType(
-    [T.StructField("data", T.ArrayType(RECORD)), T.StructField(_CORRUPT, T.StringType())]
-)
-LOOSE_ENVELOPE = T.StructType(
-    [T.StructField("data", T.ArrayType(T.StringType())), T.StructField(_CORRUPT, T.StringType())]
+
+
+def _wrapped(record: T.DataType) -> T.StructType:
+    """Schema of a message inside ``{"message": ..., "end": 1}``."""
+    message = T.StructType([T.StructField("data", T.ArrayType(record))])
+    return T.StructType([
+        T.StructField("message", message), T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType()),
+    ])
+
+
+ENVELOPE = _wrapped(RECORD)
+LOOSE_ENVELOPE = _wrapped(T.StringType())
+
+# A cell value that is a number with a fraction or exponent.
+_CELL_NUMBER = (
+    r'("value"[ \t\r\n]*:[ \t\r\n]*)'
+    r"(-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}])"
 )
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
@@ -54,6 +66,20 @@ RECORD_COLUMNS = (
 MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
 
 
+def _wrap(value: Column) -> Column:
+    """The text that is parsed for a message.
+
+    The JSON parser stops at the end of the first value, so the message is put
+    inside an object, where text after it is an error.  It also respells
+    fractions and exponents (1e12 as 1.0E12), so such cell values are quoted.
+    """
+    return F.concat(F.lit('{"message":'), F.regexp_replace(value, _CELL_NUMBER, '$1"$2"'), F.lit(',"end":1}'))
+
+
+def _whole(parsed: Column) -> Column:
+    return F.coalesce(parsed[_CORRUPT].isNull() & (parsed["end"] == 1), F.lit(False))
+
+
 def _tag_records(data: Column) -> Column:
     """Records of a strictly parsed envelope, each flagged as an object."""
     return F.transform(data, lambda r: F.struct(r.alias("rec"), r.isNotNull().alias("is_object")))
@@ -84,24 +110,26 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
     # strict schema rejected.
     with_parse = messages.select(
         "*",
-        F.from_json(value, ENVELOPE, _JSON_OPTIONS).alias("_strict"),
+        F.from_json(_wrap(value), ENVELOPE, _JSON_OPTIONS).alias("_strict"),
     )
     strict = F.col("_strict")
-    loose = F.from_json(value, LOOSE_ENVELOPE, _JSON_OPTIONS)
+    loose = F.from_json(_wrap(value), LOOSE_ENVELOPE, _JSON_OPTIONS)
     # Anchored tests on the first characters; no copy of the message is made.
     is_object_text = F.coalesce(value.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
     is_json_null = F.coalesce(value.rlike(r"^[ \t\r\n]*null[ \t\r\n]*$"), F.lit(False))
     is_json_blank = value.rlike(r"^[ \t\r\n]*$")
     empty = F.array().cast(T.ArrayType(T.StructType([T.StructField("rec", RECORD), T.StructField("is_object", T.BooleanType())])))
 
+    def loose_result(parsed: Column) -> Column:  # a lambda's argument is evaluated once
+        return F.when(_whole(parsed), F.coalesce(_loose_records(parsed["message"]["data"]), empty))
+
     # records: NULL means "not decodable"; each branch is evaluated lazily.
     records = (
         F.when(value.isNull() | is_json_blank, F.lit(None))
         .when(is_json_null, empty)
         .when(~is_object_text, F.lit(None))
-        .when(strict.isNotNull() & strict[_CORRUPT].isNull(), F.coalesce(_tag_records(strict["data"]), empty))
-        # NULL and blank values were handled above, so the loose parse is a struct here.
-        .when(loose[_CORRUPT].isNull(), F.coalesce(_loose_records(loose["data"]), empty))
+        .when(_whole(strict), F.coalesce(_tag_records(strict["message"]["data"]), empty))
+        .otherwise(F.get(F.transform(F.array(loose), loose_result), 0))
     )
     # A Generate node keeps later filters from re-running the parse.
     parsed = with_parse.withColumn(

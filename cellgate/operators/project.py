@@ -7,6 +7,7 @@ quarantine tables add the governance columns used to track disputes.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -115,77 +116,88 @@ def typed_columns(fields: list[DeclaredField], after: Column | None = None) -> l
     return [convert_text(F.try_element_at(after, F.lit(f.name)), f.type_name).alias(f.name) for f in fields]
 
 
-def record_id(topic_ordinal: Column, partition: Column, offset: Column) -> Column:
+def record_id(topic_number: Column, partition: Column, offset: Column) -> Column:
     """A deterministic id unique per (topic, partition, offset).
 
-    Packs an 11-bit topic ordinal, a 12-bit partition and a 40-bit offset
-    into one positive bigint; records outside those bounds (or from topics
-    without an ordinal) take a 63-bit hash of their position instead.
+    Packs an 11-bit topic number, a 12-bit partition and a 40-bit offset
+    into one positive bigint; records outside those bounds take a 63-bit hash
+    of their position instead.
     """
     packed = (
-        topic_ordinal.cast("bigint") * F.lit(1 << 52)
+        topic_number.cast("bigint") * F.lit(1 << 52)
         + partition.cast("bigint") * F.lit(1 << 40)
         + offset.cast("bigint")
     )
-    fits = (
-        topic_ordinal.isNotNull() & (topic_ordinal < 2048)
-        & partition.between(0, 4095) & offset.between(0, (1 << 40) - 1)
-    )
-    hashed = F.xxhash64(F.lit("cellgate"), topic_ordinal, partition, offset).bitwiseAND(F.lit((1 << 63) - 1))
+    fits = (topic_number < 2048) & partition.between(0, 4095) & offset.between(0, (1 << 40) - 1)
+    hashed = F.xxhash64(F.lit("cellgate"), topic_number, partition, offset).bitwiseAND(F.lit((1 << 63) - 1))
     return F.when(fits, packed).otherwise(hashed)
 
 
 _LINEAGE = ("topic", "kafka_partition", "kafka_offset")
+_LINEAGE_TYPES = ("string", "int", "bigint")
+TAILS = {"clean": CLEAN_TAIL, "quarantine": QUARANTINE_TAIL}
 
 
 def stored_name(name: str, declared: set[str]) -> str:
-    """Name of a fixed column in a written table.
+    """Name of a fixed column in a result table.
 
     A fixed column (``id``, metadata, governance or position) whose name a
     declared business column already uses, compared case-insensitively as
-    Spark does, is stored with a leading underscore.
+    Spark does, is shown with a leading underscore.
     """
     while name.lower() in declared:
         name = "_" + name
     return name
 
 
-def _arrange(cols: list[Column], names: list[str], fields: list[DeclaredField], as_table: bool) -> list[Column]:
-    """Query order (position first) or table layout order (id first, position last)."""
-    if not as_table:
-        return [F.col(c) for c in _LINEAGE] + [c.alias(n) for c, n in zip(cols, names)]
-    declared = {f.name.lower() for f in fields}
-    fixed = {n for n in names if n not in {f.name for f in fields}}
-    out = [F.col("record_id").cast("bigint").alias(stored_name("id", declared))]
-    out += [c.alias(stored_name(n, declared) if n in fixed else n) for c, n in zip(cols, names)]
-    out += [F.col(c).alias(stored_name(c, declared)) for c in _LINEAGE]
-    return out
+def shared_column(field: DeclaredField) -> str:
+    """Column that holds a declared field in the dataset all tables share.
 
+    Tables that declare the same name and type use the same column.  Spark
+    compares names without case, so a name with capitals is told apart by a digest.
+    """
+    mark = "" if field.name == field.name.lower() else "_" + hashlib.md5(field.name.encode()).hexdigest()[:8]
+    return f"{field.name}{mark}__{field.type_name.split('(')[0]}"
 
-def clean_rows(verdicts: DataFrame, fields: list[DeclaredField], as_table: bool = False) -> DataFrame:
-    """Clean-table rows: business columns, record metadata and raw JSON.
 
-    ``as_table`` gives the written layout: ``id`` first, the record position last.
-    """
+def shared_schema(kind: str, fields: list[DeclaredField]) -> dict[str, str]:
+    """Columns and type names of the shared dataset of a kind (clean or quarantine)."""
+    return {
+        "id": "bigint",
+        **{shared_column(f): f.type_name for f in fields},
+        **dict(TAILS[kind]),
+        **dict(zip(_LINEAGE, _LINEAGE_TYPES)),
+        "target": "string",
+        "batch_id": "bigint",
+    }
+
+
+def target_columns(kind: str, fields: list[DeclaredField]) -> dict[str, str]:
+    """Columns of one result table and the shared columns they are read from, in layout order."""
+    declared = {f.name.lower() for f in fields}
+    fixed = [*[n for n, _ in TAILS[kind]], *_LINEAGE, "batch_id"]
+    return {
+        stored_name("id", declared): "id",
+        **{f.name: shared_column(f) for f in fields},
+        **{stored_name(n, declared): n for n in fixed},
+    }
+
+
+def _clean_tail() -> list[Column]:
     cols = [
-        *typed_columns(fields),
         F.col("record_key"),
         convert_text(F.col("record_timestamp"), "timestamp_ntz"),
         F.col("opcode"),
         F.col("raw_value"),
         F.col("kafka_ts"),
     ]
-    names = [f.name for f in fields] + [n for n, _ in CLEAN_TAIL]
-    return verdicts.select(*_arrange(cols, names, fields, as_table))
+    return [c.alias(n) for c, (n, _) in zip(cols, CLEAN_TAIL)]
 
 
-def quarantine_rows(verdicts: DataFrame, fields: list[DeclaredField], write_time: Column | None = None,
-                    as_table: bool = False) -> DataFrame:
-    """Quarantine-table rows: business columns plus governance columns."""
+def _quarantine_tail(write_time: Column | None = None) -> list[Column]:
     stamp = write_time if write_time is not None else F.current_timestamp().cast("timestamp_ntz")
     reason = F.coalesce(F.col("error_fields"), F.col("stage"))
     cols = [
-        *typed_columns(fields),
         F.col("record_id").cast("bigint"),
         stamp,
         F.lit(None).cast("timestamp_ntz"),
@@ -196,8 +208,31 @@ def quarantine_rows(verdicts: DataFrame, fields: list[DeclaredField], write_time
         F.lit(None).cast("string"),
         F.col("kafka_ts"),
     ]
-    names = [f.name for f in fields] + [n for n, _ in QUARANTINE_TAIL]
-    return verdicts.select(*_arrange(cols, names, fields, as_table))
+    return [c.alias(n) for c, (n, _) in zip(cols, QUARANTINE_TAIL)]
+
+
+def clean_rows(verdicts: DataFrame, fields: list[DeclaredField]) -> DataFrame:
+    """Clean-table rows: position, business columns, record metadata and raw JSON."""
+    return verdicts.select(*_LINEAGE, *typed_columns(fields), *_clean_tail())
+
+
+def quarantine_rows(verdicts: DataFrame, fields: list[DeclaredField], write_time: Column | None = None) -> DataFrame:
+    """Quarantine-table rows: position, business columns and governance columns."""
+    return verdicts.select(*_LINEAGE, *typed_columns(fields), *_quarantine_tail(write_time))
+
+
+def shared_rows(verdicts: DataFrame, kind: str, fields: list[DeclaredField], write_time: Column) -> DataFrame:
+    """Rows of all tables of a kind, as the shared dataset holds them.
+
+    ``fields`` are the declared fields of all tables.  A column that a row's own
+    table does not declare may hold a value too; the table's layout leaves it out.
+    """
+    distinct = {shared_column(f): f for f in fields}
+    after = F.col("after")
+    body = [convert_text(F.try_element_at(after, F.lit(f.name)), f.type_name).alias(c) for c, f in distinct.items()]
+    tail = _clean_tail() if kind == "clean" else _quarantine_tail(write_time)
+    return verdicts.where(F.col("route") == kind).select(
+        F.col("record_id").alias("id"), *body, *tail, *_LINEAGE, "target")
 
 
 def poison_rows(verdicts: DataFrame) -> DataFrame:

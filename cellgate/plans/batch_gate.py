@@ -1,14 +1,15 @@
 """The batch gate job and the outputs it writes.
 
 Stages:
-1. judge every landed message (narrow: decode, broadcast config join, checks);
-2. drop redelivered copies and stage the verdicts once, partitioned by target
-   table and rebalanced by AQE, so one hot table spreads over many files and
-   tasks while small tables get one file each;
-3. per target table, read only its staged partition (partition pruning) and
-   append typed rows to the clean or quarantine table, or keep the raw record
-   in the unrouted table.
-
+1. drop redelivered copies, then judge each message (narrow: decode, broadcast
+   config join, checks);
+2. stage the verdicts once, rebalanced by target table, so one hot table
+   spreads over many files and tasks;
+3. append typed rows to two datasets, clean and quarantine, partitioned by
+   target table, and keep records without a target with their raw JSON.
+
+All tables of a kind share one dataset, so the number of jobs does not grow
+with the number of tables.  ``read_target`` gives a table its own columns.
 Every write replaces its batch's partition, so running the job again with
 the same batch id leaves each record exactly once in every output.
 """
@@ -16,7 +17,6 @@ the same batch id leaves each record exactly once in every output.
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,11 +26,10 @@ from pyspark.sql import types as T
 from cellgate.functions.convert import convert_text, spark_type, spark_type_column
 from cellgate.functions.text import is_present
 from cellgate.operators.envelope import MESSAGE_KEY
-from cellgate.operators.gate import VERDICT_COLUMNS, sized_broadcast
+from cellgate.operators.gate import VERDICT_COLUMNS, judge_messages, sized_broadcast
 from cellgate.operators.project import (
-    CLEAN_TAIL,
     DEFAULT_PREFIX,
-    QUARANTINE_TAIL,
+    DeclaredField,
     clean_rows,
     declared_fields,
     delete_rows,
@@ -39,25 +38,23 @@ from cellgate.operators.project import (
     record_id,
     routes,
     schemas_for,
-    stored_name,
+    shared_rows,
+    shared_schema,
+    target_columns,
     target_layouts,
 )
 from cellgate.plans.context import GateRun
 from cellgate.session import run_dir
-from cellgate.sources.sinks import register_view, target_path, write_batch
+from cellgate.sources.sinks import path_exists, publish_messages, register_view, target_path, write_batch, written
 
 UNROUTED = "_unrouted"
 STAGED = "_verdicts"
 POISON = "_poison"
 DELETES = "_deletes"
+TOPICS = "_topics"
+SHARED = {"clean": "_clean", "quarantine": "_quarantine"}
 
-# Rows of one table are spread over this many files per batch.
-DEFAULT_SALT = 16
-
-_STAGED_EXTRA = (
-    "kafka_ts", "raw_value", "record_timestamp", "keyfields", "after", "invalid_prefix", "violated_fields",
-    "_has_schema", "_topic_ordinal",
-)
+_STAGED_EXTRA = ("kafka_ts", "raw_value", "record_timestamp", "keyfields", "after", "invalid_prefix", "violated_fields")
 
 
 @dataclass
@@ -65,177 +62,143 @@ class GateResult:
     out_dir: str
     batch_id: int
     verdicts: DataFrame
-    outputs: dict[str, tuple[str, str]] = field(default_factory=dict)  # table -> (kind, path)
+    outputs: dict[str, str] = field(default_factory=dict)  # table -> kind
     row_counts: dict[str, int] = field(default_factory=dict)
     staged: DataFrame | None = None
 
 
-def topic_ordinals(monitored: DataFrame) -> DataFrame:
-    """A stable small number per configured topic, for record ids."""
-    topics = monitored.select("topic").distinct()
-    return topics.select(
-        "topic", (F.dense_rank().over(Window.orderBy("topic")) - 1).alias("_topic_ordinal")
-    )
+@dataclass(frozen=True)
+class TargetLayout:
+    kind: str  # clean or quarantine
+    fields: list[DeclaredField]
 
 
-def staged_verdicts(run: GateRun, salt: int = DEFAULT_SALT) -> DataFrame:
-    """Distinct verdicts with their route, record id and salt."""
-    schema_tables = run.tables.fields.select(F.col("table_name").alias("_schema_table")).distinct()
-    ordinals = topic_ordinals(run.tables.monitored).withColumnRenamed("topic", "_ord_topic")
-    judged = (
-        run.judged.join(sized_broadcast(schema_tables), F.col("table_name") == F.col("_schema_table"), "left")
-        .withColumn("_has_schema", F.col("_schema_table").isNotNull())
-        .join(sized_broadcast(ordinals), F.col("topic") == F.col("_ord_topic"), "left")
-        .withColumn("violated_fields", F.array_distinct(F.col("violations.field_name")))
-    )
-    cols = [c for c in VERDICT_COLUMNS if c not in MESSAGE_KEY] + list(_STAGED_EXTRA)
-    recs = run.records(*cols, source=judged)
-    return recs.select(
-        *VERDICT_COLUMNS, *_STAGED_EXTRA[:-2],
-        routes(F.col("_has_schema")).alias("route"),
-        record_id(F.col("_topic_ordinal"), F.col("kafka_partition"), F.col("kafka_offset")).alias("record_id"),
-        F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(salt)).alias("_salt"),
-    ).withColumn("_target", target_key(F.col("route"), F.col("table_name")))
+def topic_numbers(spark: SparkSession, messages: DataFrame, out_dir: str) -> DataFrame:
+    """The number of each topic, given when the output folder first sees it and never changed."""
+    path = target_path(out_dir, TOPICS)
+    new = messages.select("topic").distinct()
+    start = 0
+    if path_exists(spark, path):
+        known = spark.read.parquet(path)
+        start = known.agg(F.coalesce(F.max("topic_number") + 1, F.lit(0))).first()[0]
+        new = new.join(known, "topic", "left_anti")
+    number = F.row_number().over(Window.orderBy("topic")) - 1 + F.lit(start)
+    new.select("topic", number.alias("topic_number")).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
-def target_key(route: Column, table_name: Column) -> Column:
-    """Staging partition of a verdict: its target table for routed rows.
+def staged_verdicts(run: GateRun, out_dir: str, where: Column | None = None) -> DataFrame:
+    """Distinct verdicts with their route, target table and record id.
 
-    Routed rows belong to tables with a declared schema, whose names are
-    configuration values; everything else shares one partition per route.
+    Without a filter, copies are dropped before they are decoded; with one, the
+    copies of the few records kept are dropped last.
     """
-    return F.when(route.isin("clean", "quarantine"), F.concat(route, F.lit(":"), table_name)).otherwise(route)
-
-
-def _write_target(spark: SparkSession, staged: DataFrame, route: str, table: str, prefix: str,
-                  fields, out_dir: str, batch_id: int, stamp) -> tuple[str, str, str]:
-    part = staged.where(F.col("_target") == F.lit(f"{route}:{table}"))
-    if route == "clean":
-        name, rows = table, clean_rows(part, fields, as_table=True)
+    if where is None:
+        judged = judge_messages(run.messages.dropDuplicates(list(MESSAGE_KEY)), run.config)
     else:
-        name, rows = prefix + table, quarantine_rows(part, fields, stamp, as_table=True)
-    path = target_path(out_dir, name)
-    write_batch(rows, path, batch_id)
-    return name, route, path
+        judged = run.judged.where(where)
+    judged = judged.withColumn("violated_fields", F.array_distinct(F.col("violations.field_name")))
+    recs = judged.select(*VERDICT_COLUMNS, *_STAGED_EXTRA)
+    if where is not None:
+        recs = recs.dropDuplicates(list(MESSAGE_KEY))
+    schema_tables = run.tables.fields.select(F.col("table_name").alias("_schema_table")).distinct()
+    numbers = topic_numbers(run.spark, run.messages, out_dir).withColumnRenamed("topic", "_topic")
+    target = F.when(F.col("route") == "clean", F.col("table_name")).when(
+        F.col("route") == "quarantine", F.concat("invalid_prefix", "table_name"))
+    return (
+        recs.join(sized_broadcast(schema_tables), F.col("table_name") == F.col("_schema_table"), "left")
+        .join(sized_broadcast(numbers), F.col("topic").eqNullSafe(F.col("_topic")), "left")
+        .select(
+            *VERDICT_COLUMNS, *_STAGED_EXTRA,
+            routes(F.col("_schema_table").isNotNull()).alias("route"),
+            record_id(F.col("topic_number"), F.col("kafka_partition"), F.col("kafka_offset")).alias("record_id"),
+        )
+        .withColumn("target", target)
+    )
 
 
 LAYOUT_FILE = "_layout.json"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
-    p, fs = _fs(spark, path)
-    if fs.exists(p) and not replace:
-        return
-    out = fs.create(p, True)
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
+def _read_text(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
     try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
 
-def layout_schemas(run: GateRun) -> dict[str, T.StructType]:
-    """Stored schema of every clean and quarantine target (configuration-sized).
+def ensure_targets(spark: SparkSession, run: GateRun, out_dir: str) -> dict[str, TargetLayout]:
+    """Create every declared clean and quarantine table that does not exist yet.
 
-    The declared layout plus the record position, with fixed columns renamed
-    where a declared column uses the same name.
+    The output folder's layout catalog (one file, JSON Lines) records the fields
+    of each table; a table without rows reads as empty.  Tables already in the
+    catalog keep their layout.
     """
     declared = schemas_for(run.tables.fields)
     prefixes = {r["table_name"]: r["invalid_prefix"] or DEFAULT_PREFIX
                 for r in run.tables.monitored.select("table_name", "invalid_prefix").collect()}
-    lineage = [("topic", T.StringType()), ("kafka_partition", T.IntegerType()), ("kafka_offset", T.LongType())]
-    out: dict[str, T.StructType] = {}
+    wanted = {}
     for table, fields in declared.items():
-        names = {f.name.lower() for f in fields}
-        body = [T.StructField(f.name, spark_type(f.type_name)) for f in fields]
-        for target, tail in ((table, CLEAN_TAIL), (prefixes.get(table, DEFAULT_PREFIX) + table, QUARANTINE_TAIL)):
-            head = [T.StructField(stored_name("id", names), T.LongType(), False)]
-            fixed = [T.StructField(stored_name(n, names), spark_type(t)) for n, t in tail]
-            pos = [T.StructField(stored_name(n, names), t) for n, t in lineage]
-            out[target] = T.StructType(head + body + fixed + pos)
-    return out
-
-
-def ensure_targets(spark: SparkSession, run: GateRun, out_dir: str) -> dict[str, T.StructType]:
-    """Create every declared target that does not exist yet.
-
-    The output folder's layout catalog (one file, JSON Lines of target name
-    and schema) records each target's schema; a target's data files arrive
-    with its first records.  Targets already in the catalog keep their layout.
-    """
-    schemas = layout_schemas(run)
+        wanted[table] = TargetLayout("clean", fields)
+        wanted[prefixes.get(table, DEFAULT_PREFIX) + table] = TargetLayout("quarantine", fields)
     catalog = read_layouts(spark, out_dir)
-    missing = {n: s for n, s in schemas.items() if n not in catalog}
-    if missing:
-        catalog.update(missing)
-        lines = "\n".join(json.dumps({"table": n, "schema": s.jsonValue()}) for n, s in sorted(catalog.items()))
-        _write_text(spark, f"{out_dir.rstrip('/')}/{LAYOUT_FILE}", lines + "\n", replace=True)
-    return schemas
+    if wanted.keys() - catalog.keys():
+        catalog = wanted | catalog
+        lines = [json.dumps({"table": n, "kind": x.kind, "fields": [[f.name, f.type_name] for f in x.fields]})
+                 for n, x in sorted(catalog.items())]
+        _write_text(spark, f"{out_dir.rstrip('/')}/{LAYOUT_FILE}", "\n".join(lines))
+    return catalog
 
 
-def read_layouts(spark: SparkSession, out_dir: str) -> dict[str, T.StructType]:
-    """Target schemas recorded in an output folder's layout catalog."""
-    text = _read_text(spark, f"{out_dir.rstrip('/')}/{LAYOUT_FILE}")
+def read_layouts(spark: SparkSession, out_dir: str) -> dict[str, TargetLayout]:
+    """Result tables recorded in an output folder's layout catalog."""
+    path = f"{out_dir.rstrip('/')}/{LAYOUT_FILE}"
     out = {}
-    for line in (text or "").splitlines():
-        if line.strip():
-            entry = json.loads(line)
-            out[entry["table"]] = T.StructType.fromJson(entry["schema"])
+    for line in _read_text(spark, path).split("\n") if path_exists(spark, path) else []:
+        entry = json.loads(line)
+        out[entry["table"]] = TargetLayout(entry["kind"], [DeclaredField(*f) for f in entry["fields"]])
     return out
 
 
-def _listed_names(spark: SparkSession, folder: str) -> set[str]:
-    """Names directly under ``folder`` (one listing call; empty when it is missing)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return set()
-    return {status.getPath().getName() for status in fs.listStatus(p)}
+def read_shared(spark: SparkSession, out_dir: str, kind: str, layouts: dict[str, TargetLayout]) -> DataFrame:
+    """The dataset that all tables of a kind share; empty before the first write."""
+    fields = [f for x in layouts.values() for f in x.fields]
+    schema = T.StructType([T.StructField(n, spark_type(t)) for n, t in shared_schema(kind, fields).items()])
+    path = target_path(out_dir, SHARED[kind])
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _as_target(shared: DataFrame, name: str, layout: TargetLayout) -> DataFrame:
+    columns = target_columns(layout.kind, layout.fields)
+    return shared.where(F.col("target") == F.lit(name)).select(*[shared[f"`{c}`"].alias(n) for n, c in columns.items()])
 
 
 def read_target(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """An output table, read with its recorded layout when it has one."""
-    schema = read_layouts(spark, out_dir).get(name)
-    path = target_path(out_dir, name)
-    if schema is None:
-        return spark.read.parquet(path)
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if target_path(out_dir, name).rsplit("/", 1)[-1] not in _listed_names(spark, out_dir):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
-
-
-def register_targets(spark: SparkSession, out_dir: str, schemas: dict[str, T.StructType]) -> None:
-    """Make each target queryable by name, empty ones included."""
-    present = _listed_names(spark, out_dir)
-    for name, schema in schemas.items():
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        if target_path(out_dir, name).rsplit("/", 1)[-1] in present:
-            df = spark.read.schema(full).parquet(target_path(out_dir, name))
-        else:
-            df = spark.createDataFrame([], full)
-        df.createOrReplaceTempView(f"`{name.replace('`', '``')}`")
-
-
-def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int = 0,
-                   salt: int = DEFAULT_SALT, parallel_writes: int = 16, run: GateRun | None = None,
+    """One result table with its declared layout."""
+    layouts = read_layouts(spark, out_dir)
+    return _as_target(read_shared(spark, out_dir, layouts[name].kind, layouts), name, layouts[name])
+
+
+def register_targets(spark: SparkSession, out_dir: str, layouts: dict[str, TargetLayout]) -> None:
+    """Make each result table queryable by name, empty ones included."""
+    shared = {kind: read_shared(spark, out_dir, kind, layouts) for kind in SHARED}
+    for name, layout in layouts.items():
+        _as_target(shared[layout.kind], name, layout).createOrReplaceTempView(f"`{name.replace('`', '``')}`")
+
+
+def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int = 0, run: GateRun | None = None,
                    register: bool = False, observation=None) -> GateResult:
     """Judge all landed messages and write clean, quarantine and unrouted outputs.
 
@@ -245,12 +208,9 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
     """
     run = run or GateRun(spark, root)
     layouts = ensure_targets(spark, run, out_dir)
-    staged_path = target_path(out_dir, STAGED)
-    again = f"batch_id={batch_id}" in _listed_names(spark, staged_path)
-    staged = staged_verdicts(run, salt)
-    # AQE rebalances by target: small tables land in one file, a hot table is
+    # AQE rebalances by target: small tables share a file, a hot table is
     # split into advisory-size files instead of one huge task.
-    to_write = staged.drop("_salt").hint("rebalance", "_target")
+    to_write = staged_verdicts(run, out_dir).hint("rebalance", "target")
     if observation is not None:
         to_write = to_write.observe(
             observation,
@@ -258,52 +218,27 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
             F.count_if(F.col("success")).alias("valid"),
             F.count_if(~F.col("success")).alias("invalid"),
         )
-    write_batch(to_write, staged_path, batch_id, partition_by=("_target",))
-    written = spark.read.schema(
-        T.StructType(staged.drop("_salt").schema.fields + [T.StructField("batch_id", T.LongType())])
-    ).parquet(staged_path).where(F.col("batch_id") == batch_id)
-    unrouted = written.where(F.col("_target") == "unrouted")
-
-    # The list of targets is one row per route and table: configuration-sized.
-    targets = (
-        written.where(F.col("route").isin("clean", "quarantine"))
-        .groupBy("route", "table_name", "invalid_prefix").count().collect()
-    )
-    schemas = schemas_for(run.tables.fields, sorted({t["table_name"] for t in targets}))
+    staged = written(to_write, target_path(out_dir, STAGED), batch_id, partition_by=("route",))
+
+    fields = [f for x in layouts.values() for f in x.fields]
     stamp = F.lit(spark.sql("SELECT localtimestamp() AS t").first()["t"]).cast("timestamp_ntz")
-    result = GateResult(out_dir=out_dir, batch_id=batch_id, verdicts=written.select(*VERDICT_COLUMNS))
-
-    def job(t):
-        prefix = t["invalid_prefix"] or DEFAULT_PREFIX
-        return _write_target(spark, written, t["route"], t["table_name"], prefix, schemas[t["table_name"]],
-                             out_dir, batch_id, stamp), t["count"]
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        for (name, route, path), count in pool.map(job, targets):
-            result.outputs[name] = (route, path)
-            result.row_counts[name] = result.row_counts.get(name, 0) + count
-
-    if again:
-        # A target that this batch wrote before and has no rows for now is left without them.
-        for name, schema in layouts.items():
-            path = target_path(out_dir, name)
-            if name not in result.outputs and f"batch_id={batch_id}" in _listed_names(spark, path):
-                write_batch(spark.createDataFrame([], schema), path, batch_id)
-
-    unrouted_path = target_path(out_dir, UNROUTED)
-    write_batch(unrouted_rows(unrouted), unrouted_path, batch_id)
+    for kind, name in SHARED.items():
+        write_batch(shared_rows(staged, kind, fields, stamp), target_path(out_dir, name), batch_id, ("target",))
+    unrouted = staged.where(F.col("route") == "unrouted")
+    write_batch(unrouted_rows(unrouted), target_path(out_dir, UNROUTED), batch_id)
     # Side outputs: undecodable messages and deletes, each record once per batch.
-    write_batch(poison_rows(written), target_path(out_dir, POISON), batch_id)
-    write_batch(delete_rows(written), target_path(out_dir, DELETES), batch_id)
-    n_unrouted = unrouted.count()
-    if n_unrouted:
-        result.outputs[UNROUTED] = ("unrouted", unrouted_path)
-        result.row_counts[UNROUTED] = n_unrouted
+    write_batch(poison_rows(staged), target_path(out_dir, POISON), batch_id)
+    write_batch(delete_rows(staged), target_path(out_dir, DELETES), batch_id)
+
+    result = GateResult(out_dir=out_dir, batch_id=batch_id, verdicts=staged.select(*VERDICT_COLUMNS), staged=staged)
+    # One row per result table: configuration-sized.
+    for r in staged.where(F.col("route") != "none").groupBy("route", "target").count().collect():
+        name = r["target"] or UNROUTED
+        result.outputs[name] = r["route"]
+        result.row_counts[name] = result.row_counts.get(name, 0) + r["count"]
     if register:
         register_targets(spark, out_dir, layouts)
-        if UNROUTED in result.outputs:
-            register_view(spark, UNROUTED, result.outputs[UNROUTED][1])
-    result.staged = written
+        register_view(spark, UNROUTED, target_path(out_dir, UNROUTED))
     return result
 
 
@@ -323,36 +258,50 @@ def quality_gate_batch(spark: SparkSession, root: str) -> DataFrame:
 def result_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Result tables written by the batch gate, with kind and row count."""
     result = run_batch_gate(spark, root, run_dir(spark, "quality-gate"), register=True)
-    rows = [(name, kind, result.row_counts[name]) for name, (kind, _) in sorted(result.outputs.items())]
+    rows = [(name, kind, result.row_counts[name]) for name, kind in sorted(result.outputs.items())]
     return spark.createDataFrame(rows, "result_table string, kind string, row_count bigint")
 
 
 def target_schemas(spark: SparkSession, root: str) -> DataFrame:
-    """Column layout of every clean and quarantine target table."""
+    """Create the clean and quarantine tables that are missing; return their column layouts."""
     run = GateRun(spark, root)
+    ensure_targets(spark, run, run_dir(spark, "targets"))
     return target_layouts(run.tables.fields, run.tables.monitored)
 
 
-def _table_rows(spark: SparkSession, root: str, table: str, stage_filter, kind: str) -> DataFrame:
+def clean_table_rows(spark: SparkSession, root: str, out_dir: str, table: str) -> DataFrame:
+    """Typed rows of a table's passing changes, appended to its clean table."""
     run = GateRun(spark, root)
     fields = schemas_for(run.tables.fields, [table]).get(table, [])
-    staged = staged_verdicts(run).where((F.col("table_name") == F.lit(table)) & stage_filter)
-    return clean_rows(staged, fields) if kind == "clean" else quarantine_rows(staged, fields)
+    passing = staged_verdicts(run, out_dir, (F.col("table_name") == table) & (F.col("stage") == "passed"))
+    return written(clean_rows(passing, fields), target_path(out_dir, table))
+
+
+def quarantine_table_rows(spark: SparkSession, root: str, out_dir: str, table: str) -> DataFrame:
+    """Typed rows of a table's failing changes, appended to its quarantine table."""
+    run = GateRun(spark, root)
+    fields = schemas_for(run.tables.fields, [table]).get(table, [])
+    failing = staged_verdicts(run, out_dir, (F.col("table_name") == table) & ~F.col("success"))
+    prefix = run.tables.monitored.where(F.col("table_name") == table).select("invalid_prefix").first()
+    name = ((prefix and prefix[0]) or DEFAULT_PREFIX) + table
+    return written(quarantine_rows(failing, fields), target_path(out_dir, name))
 
 
 def clean_baseinfo_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Typed clean rows of passing person changes (the projection the gate appends)."""
-    return _table_rows(spark, root, "baseinfo", F.col("stage") == "passed", "clean")
+    """The clean person table: passing person changes as typed rows."""
+    return clean_table_rows(spark, root, run_dir(spark, "clean-rows"), "baseinfo")
 
 
 def quarantine_baseinfo_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Typed quarantine rows of person changes that failed their rules."""
-    return _table_rows(spark, root, "baseinfo", F.col("stage") == "rules", "quarantine")
+    """The person quarantine table: person changes that failed a gate or their rules."""
+    return quarantine_table_rows(spark, root, run_dir(spark, "quarantine-rows"), "baseinfo")
 
 
 def unrouted_records(spark: SparkSession, root: str) -> DataFrame:
-    """Records with no target table, kept with their raw JSON."""
-    return unrouted_rows(staged_verdicts(GateRun(spark, root)).where(F.col("route") == "unrouted"))
+    """Records with no target table, kept with their raw JSON in the unrouted output."""
+    out_dir = run_dir(spark, "unrouted")
+    staged = staged_verdicts(GateRun(spark, root), out_dir, ~F.col("stage").isin("system", "empty"))
+    return written(unrouted_rows(staged.where(F.col("route") == "unrouted")), target_path(out_dir, UNROUTED))
 
 
 def cast_losses(spark: SparkSession, root: str) -> DataFrame:
@@ -380,12 +329,15 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'
 
 
 def verdict_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every verdict as a JSON message under the input key, for a valid or invalid topic."""
+    """Every verdict as a JSON message under the input key, published to a valid or invalid topic."""
     run = GateRun(spark, root)
     extra = [c for c in VERDICT_COLUMNS if c not in MESSAGE_KEY]
     recs = run.records(*extra, "raw_value")
     out_topic = F.concat(F.col("topic"), F.when(F.col("success"), F.lit("-valid")).otherwise(F.lit("-invalid")))
     body = F.to_json(F.struct(*VERDICT_COLUMNS, "raw_value"), _JSON_OPTIONS)
-    return recs.select(
+    out_dir = run_dir(spark, "verdict-messages")
+    messages = written(recs.select(
         *MESSAGE_KEY, out_topic.alias("out_topic"), F.col("record_key").alias("msg_key"), body.alias("msg_value")
-    )
+    ), target_path(out_dir, "_outbox"))
+    publish_messages(messages, target_path(out_dir, "topics"))
+    return messages

@@ -9,6 +9,8 @@ from cellgate.functions.text import parse_timestamp_text
 from cellgate.operators.gate import VERDICT_COLUMNS
 from cellgate.operators.project import delete_rows
 from cellgate.plans.context import GateRun
+from cellgate.session import run_dir
+from cellgate.sources.sinks import target_path, written
 
 # The six person fields the quality dashboard breaks rejects down by, in the
 # priority order used to give each reject a single primary label.
@@ -124,9 +126,10 @@ def person_flags() -> list[Column]:
 
 
 def quality_stats_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly per-table totals, valid/invalid counts, rate and person-field failures."""
+    """The statistics table: hourly totals per table, valid/invalid counts, rate and person-field failures."""
     recs = GateRun(spark, root).records("table_name", "success", "log_timestamp", *person_flags())
-    return hourly_stats(recs, "log_timestamp").select(*HOURLY_COLUMNS)
+    stats = hourly_stats(recs, "log_timestamp").select(*HOURLY_COLUMNS)
+    return written(stats, target_path(run_dir(spark, "statistics"), "quality_stats"))
 
 
 def quality_stats_by_source_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -184,12 +187,12 @@ def recent_rejects(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 def delete_route(spark: SparkSession, root: str) -> DataFrame:
     """Delete changes that reached the rules or skip gate, with their key value.
 
-    The batch gate writes the same rows to its delete output.
+    They are kept in a delete output, as the batch gate does.
     """
     run = GateRun(spark, root)
     recs = run.records("table_name", "opcode", "stage", "keyfields", "after", "success",
                        where=(F.col("opcode") == "D") & F.col("stage").isin("passed", "skipped", "rules"))
-    return delete_rows(recs)
+    return written(delete_rows(recs), target_path(run_dir(spark, "deletes"), "_deletes"))
 
 
 def single_table_verdicts(spark: SparkSession, root: str, table: str = "orderinfo") -> DataFrame:

@@ -27,6 +27,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     )
 
 
+def written(df: DataFrame, path: str, batch_id: int = 0, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` written as one batch of the dataset at ``path``, and read back from it."""
+    write_batch(df, path, batch_id, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/batch_id={int(batch_id)}").select(*df.columns)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def register_view(spark: SparkSession, name: str, path: str) -> None:
     """Make an output table queryable by name in this session."""
     spark.read.parquet(path).createOrReplaceTempView(f"`{name.replace('`', '``')}`")

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cellgate.plans.batch_gate import run_batch_gate, target_schemas
+from cellgate.plans.batch_gate import UNROUTED, read_target, run_batch_gate, target_schemas
 from cellgate.plans.verdict_reports import quality_gate_verdicts
 
 
@@ -17,8 +17,8 @@ def test_rerun_writes_each_record_once(spark, sf0001):
     assert first.row_counts == second.row_counts
     verdicts = quality_gate_verdicts(spark, sf0001)
     written = 0
-    for name, (kind, path) in second.outputs.items():
-        df = spark.read.parquet(path)
+    for name in second.outputs:
+        df = spark.read.parquet(f"{out}/{UNROUTED}") if name == UNROUTED else read_target(spark, out, name)
         n = df.count()
         assert n == df.select("topic", "kafka_partition", "kafka_offset").distinct().count(), name
         assert n == second.row_counts[name], name
@@ -31,7 +31,8 @@ def test_clean_rows_follow_declared_schema(spark, sf0001):
     out = tempfile.mkdtemp(prefix="cellgate-out-")
     result = run_batch_gate(spark, sf0001, out)
     layout = target_schemas(spark, sf0001).where(F.col("target_table") == "baseinfo").orderBy("position").collect()
-    clean = spark.read.parquet(result.outputs["baseinfo"][1])
+    clean = read_target(spark, out, "baseinfo")
+    assert clean.count() == result.row_counts["baseinfo"]
     declared = [r.column_name for r in layout if r.column_name != "id"]
     assert [c for c in clean.columns if c in declared] == declared
     assert dict(clean.dtypes)["age"] == "int" and dict(clean.dtypes)["citizen"] == "decimal(10,2)"
@@ -76,3 +77,36 @@ def test_repeated_cell_name_keeps_the_last(spark):
     row = first_records(decode_messages(spark.createDataFrame([(value,)], "msg_value string"))).select(
         F.size("after").alias("n"), F.try_element_at("after", F.lit("a")).alias("a")).first()
     assert (row.n, row.a) == (1, "new")
+
+
+def test_text_after_a_message_and_number_spelling(spark):
+    from cellgate.operators.envelope import decode_messages, first_records
+
+    cells = '"a":{"value":1e12},"b":{"value": 1.50 },"c":{"value":-7},"d":{"value":"x \\"value\\":2.50,"}'
+    value = '{"data":[{"tablename":"t","allfields":{"afterData":{%s}}}]}' % cells
+    texts = [value, value + " ", value + " xx", value + "{}", value + "]", value[:-1]]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, msg_value string")
+    rows = first_records(decode_messages(df)).orderBy("n").collect()
+    assert [r.decoded for r in rows] == [True, True, False, False, False, False]
+    assert rows[0].after == {"a": "1e12", "b": "1.50", "c": "-7", "d": 'x "value":2.50,'}
+
+
+def test_conversion_limits(spark):
+    from cellgate.functions.convert import convert_text
+
+    df = spark.createDataFrame([("12.344999999999999999999", "-1000"), ("12.345", "9" * 19), ("1e3", "9" * 30)], "d string, t string")
+    rows = df.select(convert_text(F.col("d"), "decimal(10,2)").cast("string").alias("d"),
+                     convert_text(F.col("t"), "timestamp_ntz").cast("string").alias("t")).collect()
+    assert [tuple(r) for r in rows] == [("12.34", "1969-12-31 23:59:59"), ("12.35", None), ("1000.00", None)]
+
+
+def test_topic_numbers_never_change(spark, tmp_path):
+    from cellgate.plans.batch_gate import topic_numbers
+
+    def numbers(*topics):
+        df = spark.createDataFrame([(t,) for t in topics], "topic string")
+        return {r.topic: r.topic_number for r in topic_numbers(spark, df, str(tmp_path)).collect()}
+
+    first = numbers("m", "z", "m")
+    second = numbers("a", "z")
+    assert first == {"m": 0, "z": 1} and second == {"m": 0, "z": 1, "a": 2}
