@@ -110,3 +110,11 @@ def test_topic_numbers_never_change(spark, tmp_path):
     first = numbers("m", "z", "m")
     second = numbers("a", "z")
     assert first == {"m": 0, "z": 1} and second == {"m": 0, "z": 1, "a": 2}
+
+
+def test_person_tables_hold_what_the_gate_writes(spark, sf0001):
+    from cellgate.plans.batch_gate import clean_baseinfo_rows, quarantine_baseinfo_rows, unrouted_records
+
+    result = run_batch_gate(spark, sf0001, tempfile.mkdtemp(prefix="cellgate-out-"))
+    for name, rows in (("baseinfo", clean_baseinfo_rows), ("e_baseinfo", quarantine_baseinfo_rows), (UNROUTED, unrouted_records)):
+        assert rows(spark, sf0001).count() == result.row_counts.get(name, 0), name
