@@ -27,9 +27,20 @@ def blank(s) -> bool:
     return s is None or all(ch.isspace() for ch in s)
 
 
+class SentNumber(float):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def as_text(v):
     if v is None:
         return None
+    if isinstance(v, SentNumber):
+        return v.text
     if isinstance(v, str):
         return v
     if isinstance(v, bool):
@@ -53,7 +64,7 @@ def decode(value):
     if value is None or value.strip(" \t\r\n") == "":
         return False, None
     try:
-        doc = json.loads(value)
+        doc = json.loads(value, parse_float=SentNumber)
     except ValueError:
         return False, None
     if doc is None:

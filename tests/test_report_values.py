@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import json
+import math
 import os
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -11,7 +12,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from brute_force import as_text, decode, java_trim, judge, parse_ts, record_fields, rule_versions
+from brute_force import JAVA_DOUBLE, as_text, decode, java_trim, judge, parse_ts, record_fields, rule_versions
 from cellgate.plans import envelope_reports as env
 from cellgate.plans import rule_reports as rul
 from cellgate.plans import verdict_reports as ver
@@ -181,3 +182,74 @@ def test_rule_reports(spark, model):
             missing.append((*key, r["table_name"], rule["field_name"], rule["rule_id"], "null" if value is None else "blank"))
     same(rul.rule_effectiveness(spark, model.root), [(*k, *n) for k, n in applied.items()])
     same(rul.not_null_checks(spark, model.root), missing)
+
+
+def _two_places(number: float) -> str:
+    if math.isinf(number):
+        return "Infinity" if number > 0 else "-Infinity"
+    return f"{Decimal(repr(number)).quantize(Decimal('0.01'), ROUND_HALF_UP):f}"
+
+
+def _failure(rule: dict, code: str, value: str) -> str:
+    text, length = java_trim(value), len(value.encode("utf-16-be")) // 2
+    if rule["message"] is not None:
+        return rule["message"].replace("{value}", text)
+    if code in ("below_min", "above_max"):
+        number = _two_places(float(text.replace("Infinity", "inf")))
+        low = code == "below_min"
+        return f"值{number} {'小于最小值' if low else '大于最大值'}{_two_places(rule['min_value' if low else 'max_value'])}"
+    return {"enum": lambda: f"值'{text}'不在允许范围内，允许值：{','.join(rule['allowed_values'])}",
+            "not_numeric": lambda: f"值必须是数字类型：{value}",
+            "regex": lambda: f"值'{text}'不符合格式要求：{rule['description'] or 'null'}",
+            "too_short": lambda: f"长度{length} 小于最小长度{rule['min_length']}",
+            "too_long": lambda: f"长度{length} 大于最大长度{rule['max_length']}"}[code]()
+
+
+def test_reject_summaries(spark, model):
+    texts = {"empty": "JSON 解析失败", "auth": "数据源认证未通过", "structure": "缺少 allfields 或 after_data"}
+    want = [(*k, r["table_name"], r["stage"], texts[r["stage"]]) for k, r in model.where(*texts).items()]
+    rules = {r["rule_id"]: r for versions in model.versions.values() for _, _, rows in versions for r in rows}
+    for k, r in model.where("rules").items():
+        entries = [f"[{f}] {_failure(rules[i], c, r['after'][f])}" for f, c, i in r["violations"]]
+        want.append((*k, r["table_name"], "rules", "; ".join(entries)))
+    same(rul.reject_summaries(spark, model.root), want)
+
+
+def test_field_profiles(spark, model):
+    records, cells = collections.Counter(), collections.defaultdict(collections.Counter)
+    for r in model.where("rules", "passed", "skipped").values():
+        records[r["table_name"]] += 1
+        for name, value in r["after"].items():
+            cells[r["table_name"], name][value if java_trim(value) else None] += 1
+    want = []
+    for (table, name), values in cells.items():
+        values.pop(None, None)
+        top = min(values, key=lambda v: (-values[v], v), default=None)
+        lengths = [len(v.encode("utf-16-be")) // 2 for v in values]
+        numbers = {v: float(java_trim(v).replace("Infinity", "inf")) for v in values if JAVA_DOUBLE.fullmatch(java_trim(v))}
+        numbers = {v: n for v, n in numbers.items() if math.isfinite(n)}
+        want.append((table, name, records[table], values.total(), len(values), top, values.get(top, 0), min(lengths, default=None),
+                     max(lengths, default=None), sum(values[v] for v in numbers), min(numbers.values(), default=None),
+                     max(numbers.values(), default=None)))
+    same(env.field_profiles(spark, model.root), want)
+
+
+def test_incremental_gate(spark, model, tmp_path):
+    from cellgate.plans.incremental_gate import GROUP, run_pending
+
+    commits = pq.read_table(os.path.join(model.root, "offset_commits.parquet")).to_pylist()
+    latest = {}
+    for c in sorted((c for c in commits if c["group_id"] == GROUP), key=lambda c: (c["commit_ts"], c["committed_offset"])):
+        latest[c["topic"], c["kafka_partition"]] = c["committed_offset"]
+    want = []
+    for part, rows in grouped(((k, r["success"]) for k, r in model.records.items()), lambda x: x[0][:2]):
+        start = latest.get(part, min(k[2] for k, _ in rows))
+        new = [(k, good) for k, good in rows if k[2] >= start]
+        if new:
+            valid = sum(good for _, good in new)
+            want.append((*part, start, max(k[2] for k, _ in new) + 1, len(new), valid, len(new) - valid))
+    out = str(tmp_path)
+    same(run_pending(spark, model.root, out), want)
+    before = sorted(os.listdir(tmp_path / "_verdicts"))
+    assert run_pending(spark, model.root, out).isEmpty()
+    assert sorted(os.listdir(tmp_path / "_verdicts")) == before
