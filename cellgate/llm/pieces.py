@@ -215,7 +215,8 @@ def encode_text(df: DataFrame, model_file: str, text: str = "text", output: str
         offsets = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype("int32")
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "int32")))
 
-    return df.withColumn(output, ids(whole_text(text)))
+    # Without this mark, a plan that also decodes the ids would encode every text once more for that.
+    return df.withColumn(output, ids.asNondeterministic()(whole_text(text)))
 
 
 def decode_ids(df: DataFrame, model_file: str, ids: str = "ids", output: str = "decoded") -> DataFrame:
@@ -223,7 +224,7 @@ def decode_ids(df: DataFrame, model_file: str, ids: str = "ids", output: str = "
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
         model = load_model(model_file)
-        return pa.array([None if not a.is_valid else model.decode(a.values.to_numpy(zero_copy_only=False)) for a in arrays], pa.string())
+        return pa.array([None if not a.is_valid else model.decode(a.values.to_numpy(zero_copy_only=False).tolist()) for a in arrays], pa.string())
 
     return df.withColumn(output, texts(F.col(ids)))
 
