@@ -50,26 +50,26 @@ class PieceModel:
         self.raw = {i: b for b, i in self.bytes.items()}
         self.longest = max(map(len, self.ids))
         self.known = {c for p in self.ids for c in p}
-        # The lengths that pieces with the same last two characters have, longest first.
+        # The lengths that pieces with the same last three characters have, and two, which needs no third.
         self.lengths: dict[str, list[int]] = {}
-        for length in sorted({len(p) for p in self.ids}, reverse=True):
-            for ending in {p[-2:] for p in self.ids if len(p) == length}:
-                self.lengths.setdefault(ending, []).append(length)
+        for ending, length in sorted({(p[-3:], len(p)) for p in self.ids if len(p) > 2}):
+            self.lengths.setdefault(ending, [2]).append(length)
         self.memory: dict[str, bytes] = {}
         self.apart: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """``text`` merged by rank: best score first, leftmost among equals."""
-        parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.score.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
+        parts, score, never = list(text), self.score, float("-inf")
+        scores = [score.get(a + b, never) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > never:
+            at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score.get(parts[at - 1] + parts[at], never)
+            if at < len(scores):
+                scores[at] = score.get(parts[at] + parts[at + 1], never)
+        return parts
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` gives these two pieces; ``left`` may be empty."""
@@ -84,7 +84,7 @@ class PieceModel:
         """Where the last piece of the encoding of ``text[:end]`` starts."""
         apart, ids = self.apart, self.ids
         if end > 1:
-            for length in self.lengths.get(text[end - 2:end], ()):
+            for length in self.lengths.get(text[max(end - 3, 0):end], (2,)):
                 if length <= end:
                     piece = text[end - length:end]
                     if piece in ids:
@@ -176,8 +176,15 @@ class PieceModel:
         memory = self.memory
         if len(memory) > REMEMBERED:
             memory.clear()
-        self._remember(sorted({p for own in parts for p in own if p not in memory and len(p) <= 4 * self.longest}))
-        return [b"".join([memory[p] if p in memory else self._packed(self.stream(p)) for p in own]) for own in parts]
+        self._remember(sorted(p for p in set().union(*parts).difference(memory) if len(p) <= 4 * self.longest))
+
+        def joined(own: list[str]) -> bytes:
+            try:
+                return b"".join(map(memory.__getitem__, own))
+            except KeyError:  # a very long part, which is not remembered
+                return b"".join([memory[p] if p in memory else self._packed(self.stream(p)) for p in own])
+
+        return [joined(own) for own in parts]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
