@@ -4,6 +4,8 @@ The graph starts from small groups of close vectors: random hyperplanes,
 fitted on a bounded sample, sort all vectors into leaves, and each leaf is
 compared within.  NN-descent then improves it: in every round each vector
 introduces its neighbours to each other, and all keep the best they have met.
+Two that met at the same vector before are not introduced again, and the rounds
+go on until hardly any link is new.
 A search walks the graph greedily, from a query's own neighbours to their
 neighbours, always on from the best not yet visited.  Scores are inner
 products; the final ones are computed in double precision from the originals.
@@ -23,16 +25,17 @@ from cellgate.llm.columns import read_table
 from cellgate.llm.graph import saved
 
 #: Neighbours kept for each vector.
-DEGREE = 32
+DEGREE = 64
 #: Vectors that the hyperplanes are fitted on, at most.
 SAMPLE = 20_000
 #: Vectors compared with each other in one leaf, at most about.
-LEAF = 5000
-TREES = 8
+LEAF = 1000
+TREES = 4
 #: Vectors, or their neighbour lists, handled together in one task.
 BLOCK = 8000
-#: Rounds of NN-descent, and of the search with the vectors visited in each.
-DESCENTS = 1
+#: NN-descent ends with the round in which a smaller share of all links is new.
+SETTLED = 0.02
+#: Rounds of the search, and the vectors visited in each.
 STEPS, VISITS = 4, 24
 
 
@@ -98,7 +101,7 @@ def leaf_of(vectors: np.ndarray, planes: dict[int, tuple[np.ndarray, float]]) ->
     return node
 
 
-_LINKS = "id bigint, other bigint, score float"
+_LINKS = "id bigint, other bigint, score float, fresh boolean"
 
 
 def _leaf_links(ids: np.ndarray, vectors: np.ndarray, keep: int) -> pd.DataFrame:
@@ -112,25 +115,22 @@ def _leaf_links(ids: np.ndarray, vectors: np.ndarray, keep: int) -> pd.DataFrame
         best = np.argpartition(-found, keep - 1, axis=1)[:, :keep]
         others.append(ids[best].ravel())
         scores.append(np.take_along_axis(found, best, axis=1).ravel())
-    return pd.DataFrame({"id": np.repeat(ids, keep), "other": np.concatenate(others), "score": np.concatenate(scores)})
+    return pd.DataFrame({"id": np.repeat(ids, keep), "other": np.concatenate(others), "score": np.concatenate(scores), "fresh": True})
 
 
 def _top(links: DataFrame, keep: int, count: int) -> DataFrame:
-    """The ``keep`` best distinct neighbours of each of ``count`` vectors."""
+    """The ``keep`` best distinct neighbours of each of ``count`` vectors; a link is fresh if all its copies are."""
     def best(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, others, scores = (rows[c].to_numpy() for c in ("id", "other", "score"))
-        order = np.lexsort((others, -scores, ids))
-        ids, others, scores = ids[order], others[order], scores[order]
-        new = ~pd.DataFrame({"id": ids, "other": others}).duplicated().to_numpy()
-        ids, others, scores = ids[new], others[new], scores[new]
-        starts = np.searchsorted(ids, ids, side="left")
-        top = np.arange(len(ids)) - starts < keep
-        return pd.DataFrame({"id": ids[top], "other": others[top], "score": scores[top]})
+        rows = rows.drop(columns="block").sort_values(["id", "other", "fresh"]).drop_duplicates(["id", "other"])
+        rows = rows.iloc[np.lexsort((rows["other"], -rows["score"], rows["id"]))]
+        ids = rows["id"].to_numpy()
+        return rows[np.arange(len(ids)) - np.searchsorted(ids, ids, side="left") < keep]
 
-    return links.groupBy(F.pmod(F.xxhash64("id"), F.lit(_blocks(count))).alias("block")).applyInPandas(lambda _, rows: best(rows), _LINKS)
+    block = F.pmod(F.xxhash64("id"), F.lit(_blocks(count)))
+    return links.withColumn("block", block).groupBy("block").applyInPandas(best, _LINKS)
 
 
-def neighbour_graph(vectors: DataFrame, degree: int = DEGREE, descents: int = DESCENTS) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, degree: int = DEGREE, settled: float = SETTLED) -> DataFrame:
     """``(id, near)``: about ``degree`` nearest others of every vector, as structs of score and id."""
     count = vectors.count()
     leaf_share = LEAF / max(count, 1)
@@ -151,37 +151,59 @@ def neighbour_graph(vectors: DataFrame, degree: int = DEGREE, descents: int = DE
 
     def within(rows: pd.DataFrame) -> pd.DataFrame:
         if len(rows) < 2:
-            return pd.DataFrame({"id": [], "other": [], "score": []})
+            return pd.DataFrame({"id": [], "other": [], "score": [], "fresh": []})
         return _leaf_links(rows["id"].to_numpy(), _matrix(rows["v"].tolist()), degree)
 
     graph = saved(_top(parts.groupBy("leaf", "part").applyInPandas(within, _LINKS), degree, count), "graph")
-    for _ in range(descents if count > LEAF else 0):
-        graph = saved(_top(_introductions(graph, vectors, count).union(graph), degree, count), "graph")
-    return graph
+    while True:
+        known = graph.withColumn("fresh", F.lit(False))
+        graph = saved(_top(_introductions(graph, vectors, degree, count).union(known), degree, count), "graph")
+        if (graph.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) < settled:
+            return graph
 
 
-def _introductions(graph: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+def _introductions(graph: DataFrame, vectors: DataFrame, degree: int, count: int) -> DataFrame:
     """New links from one round in which each vector's neighbours, and it itself, meet each other."""
-    worst = graph.groupBy("id").agg(F.min("score").alias("worst"))
-    known = vectors.join(worst, "id").select(F.col("id").alias("other"), "v", "worst")
-    members = graph.select("id", "other").union(worst.select("id", F.col("id").alias("other")))
-
-    def meet(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
-        ids, vectors_, worst_ = rows["other"].to_numpy(), _matrix(rows["v"].tolist()).astype("float32"), rows["worst"].to_numpy()
-        starts = np.flatnonzero(np.diff(rows["id"].to_numpy(), prepend=np.nan))
-        sizes, found = np.diff(np.append(starts, len(rows))), []
+    # A vector with room for more neighbours takes any.
+    least = F.when(F.count("*") < degree, F.lit(float("-inf"))).otherwise(F.min("score")).cast("float")
+    worst = graph.groupBy("id").agg(least.alias("worst"))
+    known = _single(vectors).join(worst, "id").select(F.col("id").alias("member"), "v", "worst")
+    members = (graph.select("id", "other", "fresh").union(worst.select("id", F.col("id").alias("other"), F.lit(False).alias("fresh")))
+               .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(_blocks(2 * count)))))
+    # A vector travels once to each block of groups, not once for each group that it is in.
+    present = members.select(F.col("block").alias("visited"), F.col("other").alias("member")).distinct().join(known, "member")
+
+    def meet(_: tuple, groups: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
+        groups, there = groups.sort_values("id"), there.sort_values("member")
+        ids, worst_ = there["member"].to_numpy(), there["worst"].to_numpy()
+        x = np.frombuffer(b"".join(there["v"]), "float32").reshape(len(ids), -1)
+        # What is better by rounding alone, as among copies of one vector, is no better.
+        enough = np.where(np.isfinite(worst_), worst_ + 1e-6 * np.abs(np.nan_to_num(worst_)), worst_)
+        at, fresh = np.searchsorted(ids, groups["other"].to_numpy()), groups["fresh"].to_numpy(dtype=bool)
+        _, starts, sizes = np.unique(groups["id"].to_numpy(), return_index=True, return_counts=True)
+        found = []
         for size in np.unique(sizes):
             for own in np.array_split(starts[sizes == size], -(-int((sizes == size).sum()) // 500)):
                 index = own[:, None] + np.arange(size)
-                scores = vectors_[index] @ vectors_[index].transpose(0, 2, 1)
+                who, new = at[index], fresh[index]
+                scores = x[who] @ x[who].transpose(0, 2, 1)
                 # Only offers that beat what a vector already has are worth sending.
-                group, a, b = np.nonzero((scores > worst_[index][:, :, None]) & ~np.eye(size, dtype=bool))
-                found.append(pd.DataFrame({"id": ids[index[group, a]], "other": ids[index[group, b]], "score": scores[group, a, b]}))
+                offered = (scores > enough[who][:, :, None]) & (new[:, :, None] | new[:, None, :]) & ~np.eye(size, dtype=bool)
+                group, a, b = np.nonzero(offered)
+                found.append(pd.DataFrame({"id": ids[who[group, a]], "other": ids[who[group, b]], "score": scores[group, a, b], "fresh": True}))
         return pd.concat(found).drop_duplicates(["id", "other"])
 
-    block = F.pmod(F.xxhash64("id"), F.lit(_blocks(4 * count))).alias("block")
-    return members.join(known, "other").groupBy(block).applyInPandas(meet, _LINKS)
+    return members.groupBy("block").cogroup(present.groupBy("visited")).applyInPandas(meet, _LINKS)
+
+
+def _single(vectors: DataFrame) -> DataFrame:
+    """The vectors in single precision, which is enough to compare neighbours."""
+    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows = [np.frombuffer(v, "float64").astype("float32").tobytes() for v in b.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(rows, pa.binary())], ["id", "v"])
+
+    return vectors.select("id", "v").mapInArrow(shortened, "id bigint, v binary")
 
 
 def search(graph: DataFrame, vectors: DataFrame, is_query: Column, count: int, steps: int = STEPS, visits: int = VISITS) -> DataFrame:
