@@ -7,6 +7,8 @@ first.  A shingle stops as soon as its next arrival is later than all that the
 registers hold.  Two texts agree in a register with the probability Jaccard
 similarity of their sets.  Registers are hashed in bands; texts that share a
 band are candidates, and candidates are verified on their exact shingle sets.
+Those do not count repeats, so a text that repeats a shingle also has the bands
+of its plain set.  Without repeats both are the same, so all plain sets meet.
 
 No step lists all pairs of a group.  Copies of the same text are one text.
 Each band's texts are only linked to their least, which gives candidate
@@ -65,21 +67,33 @@ def first_arrivals(hashes: np.ndarray, owner: np.ndarray, weight: np.ndarray, te
     return winner.reshape(texts, registers)
 
 
-def band_keys(texts: list[bytes]) -> np.ndarray:
-    """A row of BANDS keys for each text; a text without words has zeros."""
-    winner = first_arrivals(*shingles(texts), len(texts), BANDS * BAND_REGISTERS).reshape(len(texts), BANDS, BAND_REGISTERS)
-    keys = np.zeros((len(texts), BANDS), "uint64")
+def _bands(hashes: np.ndarray, owner: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+    """A row of BANDS keys for each text; a text without words has keys of zeros."""
+    winner = first_arrivals(hashes, owner, weight, texts, BANDS * BAND_REGISTERS).reshape(texts, BANDS, BAND_REGISTERS)
+    keys = np.zeros((texts, BANDS), "uint64")
     for k in range(BAND_REGISTERS):
         keys = mix(keys ^ winner[:, :, k], k)
     return mix(keys + np.arange(BANDS, dtype="uint64"), 7).view("int64")
 
 
+def band_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of BANDS keys, and the number of each row's text: one row, or two for a text that repeats a shingle."""
+    hashes, owner, weight = shingles(texts)
+    repeating = np.unique(owner[weight > 1])
+    own = np.isin(owner, repeating)
+    plain = _bands(hashes[own], np.searchsorted(repeating, owner[own]), np.ones(int(own.sum())), len(repeating))
+    of = np.concatenate([np.arange(len(texts)), repeating])
+    order = np.argsort(of, kind="stable")
+    return np.concatenate([_bands(hashes, owner, weight, len(texts)), plain])[order], of[order]
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
         for part in slices(batch.column(1)):
-            keys = band_keys(part)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype="int32")), pa.array(keys.ravel()))
+            keys, of = band_keys(part)
+            starts = BANDS * np.searchsorted(of, np.arange(len(part) + 1))
+            lists = pa.ListArray.from_arrays(pa.array(starts.astype("int32")), pa.array(keys.ravel()))
             digests = pa.array([hashlib.blake2b(t, digest_size=16).digest() for t in part], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), digests, lists], ["doc_id", "digest", "bands"])
             at += len(part)
