@@ -44,7 +44,8 @@ def _encoder(folder: str):
 
     The rank file holds the same vocabulary as the JSON file and is read by a
     faster library with the same ids, four times as fast.  That library cannot
-    take very long runs of white space, so such texts use the JSON file.
+    take very long runs of white space and knows no special tokens, so texts
+    with either use the JSON file.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -53,10 +54,10 @@ def _encoder(folder: str):
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    exact.encode_special_tokens = True
+    special = [token.content for token in exact.get_added_tokens_decoder().values()]
 
     def encode(text: str) -> list[int]:
-        if len(text) > 5000 and _LONG_BLANK.search(text):
+        if any(token in text for token in special) or len(text) > 5000 and _LONG_BLANK.search(text):
             return exact.encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 
