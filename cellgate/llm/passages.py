@@ -7,7 +7,10 @@ Suffixes whose first words occur nowhere else are dropped.  The others are
 sorted by what follows and then by what precedes them, over all tasks.  In
 that order the longest match with an earlier document is the nearest suffix of
 an earlier document above or below; these and the next few are compared, and each match
-is extended to the right and to the left.  The union of a document's matches is
+is extended to the right and to the left.  Where more than two suffixes begin
+alike, the sought partner may be none of those: there, every run of MIN_WORDS
+words around the seed is also looked up by its hash, which finds its first
+holder however many others share a part.  The union of a document's matches is
 what it repeats; the first document with a passage never counts as a repeat.
 """
 
@@ -130,6 +133,38 @@ def nearest_earlier(seed: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.n
     return found[0], found[1]
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of each run of MIN_WORDS words that holds the seed of a suffix, and where it starts."""
+    left = np.arange(REACH + 1)
+    for batch in batches:
+        for low in range(0, batch.num_rows, 10_000):
+            rows = batch.slice(low, 10_000)
+            around = np.frombuffer(b"".join(rows.column(1).to_pylist()), ">u4").reshape(rows.num_rows, 2, REACH).astype("uint64")
+            total, words = np.zeros((2, rows.num_rows, REACH + 1), "uint64"), np.zeros((2, rows.num_rows), "int64")
+            for side in (0, 1):
+                for k in range(REACH):
+                    total[side, :, k + 1] = total[side, :, k] + mix(around[:, side, k], side * REACH + k + 1)
+                words[side] = (around[:, side] != 0).sum(axis=1)
+            inside = (left <= words[1][:, None]) & (REACH - left <= words[0][:, None])
+            seeds = rows.column(0).to_numpy().view("uint64")[:, None]
+            runs = mix(mix(seeds + left.astype("uint64")) + total[0][:, ::-1] + mix(total[1]))
+            row, before = np.nonzero(inside)
+            place = rows.column(3).to_numpy()[row]
+            yield pa.RecordBatch.from_arrays([pa.array(runs[inside].view("int64")), pa.array(rows.column(2).to_numpy()[row]), pa.array(place, pa.int32()),
+                                              pa.array(place - before, pa.int32())], ["run", "doc_id", "place", "start_word"])
+
+
+def _first_holders(around: DataFrame) -> DataFrame:
+    """For each suffix, what an earlier document holds of the runs around its seed, by the first holder."""
+    runs = around.select("seed", "around", "doc_id", "place").mapInArrow(_runs, "run bigint, doc_id bigint, place int, start_word int")
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last")).where("source_doc_id < last").drop("last")
+    # All runs around one seed overlap, so together they are one passage.
+    return (runs.join(first.withColumnRenamed("run", "held"), F.col("run") == F.col("held")).where("doc_id > source_doc_id")
+            .groupBy("doc_id", "place", "source_doc_id")
+            .agg(F.min("start_word").alias("start_word"), (F.max("start_word") + MIN_WORDS).cast("int").alias("end_word"))
+            .select("doc_id", "start_word", "end_word", "source_doc_id"))
+
+
 _FOUND = ["doc_id", "start_word", "end_word", "source_doc_id", "seed", "around", "place"]
 _FOUND_SCHEMA = ("doc_id bigint, start_word int, end_word int, source_doc_id bigint, seed bigint, around binary, place int")
 
@@ -181,20 +216,22 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     suffixes = saved(texts.mapInArrow(_suffixes, "doc_id bigint, place int, seed bigint"), "suffixes")
     # Counted and written first, so that the join can split the suffixes of a very common passage.
-    shared = saved(suffixes.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed"), "seeds")
-    places = suffixes.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    shared = saved(suffixes.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+                   .where("low < high").select("seed", "n"), "seeds")
+    places = suffixes.join(shared.select("seed"), "seed").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     around = saved(texts.hint("merge").join(places, "doc_id").select("text", "doc_id", "places")
                    .mapInArrow(_surroundings, "seed bigint, around binary, doc_id bigint, place int"), "surroundings")
 
     tasks = -(-around.count() // TASK_SUFFIXES) or 1
-    found = None
+    # Of two suffixes, one is always compared with the other below.
+    found = saved(_first_holders(around.join(shared.where("n > 2").select("seed"), "seed")), "held")
     while True:
         # The last key is as good as random, so even equal suffixes spread over tasks.
         order = ["seed", "around", F.xxhash64("doc_id", "place")]
         ordered = around.repartitionByRange(tasks, *order) if tasks > 1 else around.coalesce(1)
         matched = saved(ordered.sortWithinPartitions(*order).mapInArrow(_matches, _FOUND_SCHEMA), "matches")
         passages = matched.where("source_doc_id IS NOT NULL").drop("seed", "around", "place")
-        found = found.union(passages) if found else passages
+        found = found.union(passages)
         if tasks == 1:
             break
         # Next, the few suffixes at borders meet those of other tasks.
