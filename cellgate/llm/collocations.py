@@ -6,11 +6,13 @@ Burrows-Wheeler transform), from which every sequence is found as an interval of
 rows.  Putting one word before all sequences of k words at once gives those of k+1,
 and what a row holds beyond its sequence gives those that go on to the right.
 
-Sequences are counted in rounds, from one word to four.  Spark sums each round over
-all shards.  Only sequences that are frequent in total are extended, from both
-sides: a sequence cannot be more frequent than its parts, so none is missed.  The
-totals come back to the shards that hold a sequence, which then know the counts of
-all its parts.  No task needs the vocabulary or the counts of the whole corpus.
+Sequences are counted in rounds, and Spark sums each round over all shards: words
+before any index is built, then sequences of two words, then longer ones.  A sequence
+cannot be more frequent than its parts, so each round leaves out what holds a part
+that is too rare.  A bit map of fixed size says which parts are frequent; where it
+errs, it lets a rare one pass, and the sums still tell.  In the end the totals come
+back to the shards, which then know the counts of all parts of their sequences.  No
+task needs the vocabulary or the counts of the whole corpus.
 
 Sequences are told apart by 64-bit hashes; among 10**9 distinct ones, the chance that
 any two share one is three in a hundred.
@@ -18,8 +20,8 @@ any two share one is three in a hundred.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,12 @@ LEAST_COUNT = 30
 COVERED = 80
 #: Sequences returned for each language.
 TOP = 2000
-#: Words in one index, about; it takes 4 bytes a word, and some 100 MB to build.
-SHARD_WORDS = 1_000_000
+#: Words in one index, about; it takes 4 bytes a word, and some 50 MB to build.
+SHARD_WORDS = 500_000
+#: Bits of the map of frequent parts (16 MB).
+MAP_BITS = 2**27
+#: Distinct words that a task counts before it passes them on.
+_COUNTED = 200_000
 #: Language of rows that have none.
 NO_LANGUAGE = "und"
 
@@ -49,20 +55,69 @@ _BREAK, _SIDE = b"\xff", b"\xfe"
 _PIECES = bytes(0xFF if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 _INDEX = "words binary, vocabulary binary, sizes map<string,bigint>"
-_COUNTS = "shard bigint, sequence bigint, place int, n bigint"
+_COUNTS = "shard bigint, length int, sequence bigint, place int, n bigint"
 _FOUND = "sequence bigint, covered boolean, lang string, phrase string, a bigint, parts array<struct<l:bigint,r:bigint>>"
 
 
+class FrequentParts:
+    """A bit map of sequence hashes, the same on every machine."""
+
+    def __init__(self, sequences: DataFrame):
+        """``sequences(sequence)`` holds the hashes; at most MAP_BITS bits come to the driver."""
+        bit = F.pmod("sequence", F.lit(MAP_BITS))
+        groups = sequences.select(F.floor(bit / 32).alias("at"), F.expr(f"shiftleft(1L, cast(pmod(sequence, {MAP_BITS}) % 32 AS int))").alias("bit"))
+        found = groups.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+        bits = np.zeros(MAP_BITS // 32, "uint32")
+        bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+        self.bits = sequences.sparkSession.sparkContext.broadcast(bits)
+
+    def hold(self, keys: np.ndarray) -> np.ndarray:
+        at = (keys.view("int64") % MAP_BITS).astype("uint32")
+        return (self.bits.value[at >> 5] >> (at & np.uint32(31))) & np.uint32(1) == 1
+
+    def holds(self, key: int) -> bool:
+        at = key % MAP_BITS
+        return int(self.bits.value[at >> 5]) >> (at & 31) & 1 == 1
+
+
+def _keys(entries: list[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(e) for e in entries], "uint64")
+
+
+def _words(text: pa.Scalar) -> list[bytes]:
+    """The words of a text, with an end word between pieces and at the end."""
+    return [*text.as_buffer().to_pybytes().translate(_PIECES).replace(_BREAK, b" \xff ").split(), _BREAK]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: dict[str, Counter] = defaultdict(Counter)
+
+    def totals() -> pa.RecordBatch:
+        entries = [lang.encode() + _SIDE + w for lang, own in counts.items() for w in own]
+        n = [n for own in counts.values() for n in own.values()]
+        return pa.RecordBatch.from_arrays([pa.array(_keys(entries).view("int64")), pa.array(n, pa.int64())], ["sequence", "n"])
+
+    for batch in batches:
+        for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
+            counts[lang].update(_words(text))
+            if sum(map(len, counts.values())) > _COUNTED:
+                yield totals()
+                counts.clear()
+    yield totals()
+
+
 class _Numbers(dict):
-    """A number for each word of one language, given when the word is first seen."""
+    """A number for each frequent word of one language, given when it is first seen; the others count as ends."""
 
-    def __init__(self, following: Iterator[int], side: bytes, entries: list[bytes]):
+    def __init__(self, lang: str, frequent: FrequentParts, entries: list[bytes]):
         super().__init__({_BREAK: 0})
-        self.following, self.side, self.entries = following, side, entries
+        self.side, self.frequent, self.entries = lang.encode() + _SIDE, frequent, entries
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = next(self.following)
-        self.entries.append(self.side + word)
+        entry = self.side + word
+        self[word] = number = len(self.entries) if self.frequent.holds(xxhash.xxh3_64_intdigest(entry)) else 0
+        if number:
+            self.entries.append(entry)
         return number
 
 
@@ -77,62 +132,61 @@ def _transform(words: np.ndarray) -> np.ndarray:
     return words[order - 1]
 
 
-def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_shards(frequent: FrequentParts):
     """Indexes of the texts of a task; each holds about SHARD_WORDS words."""
     def fresh():
-        return {}, count(1), [b""], [np.zeros(1, "int32")], {}
+        return {}, [b""], [np.zeros(1, "int32")], {}
 
-    def index() -> pa.RecordBatch:
-        values = [_transform(np.concatenate(parts)).tobytes(), _BREAK.join(entries), list(sizes.items())]
+    def index(numbers, entries, parts, sizes) -> pa.RecordBatch:
+        ids = np.concatenate(parts)
+        ids = ids[(ids > 0) | (np.roll(ids, 1) > 0)]  # one end word is enough
+        words = _transform(ids if len(ids) else np.zeros(1, "int32")).astype(np.min_scalar_type(len(entries)))
+        values = [words.tobytes(), _BREAK.join(entries), list(sizes.items())]
         types = [pa.binary(), pa.binary(), pa.map_(pa.string(), pa.int64())]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], ["words", "vocabulary", "sizes"])
 
-    numbers, following, entries, parts, sizes = fresh()
-    for batch in batches:
-        for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
-            if lang not in numbers:
-                numbers[lang] = _Numbers(following, lang.encode() + _SIDE, entries)
-            words = text.as_buffer().to_pybytes().translate(_PIECES).replace(_BREAK, b" \xff ").split()
-            words.append(_BREAK)
-            parts.append(np.fromiter(map(numbers[lang].__getitem__, words), "int32", len(words)))
-            sizes[lang] = sizes.get(lang, 0) + int(np.count_nonzero(parts[-1]))
-            if sum(sizes.values()) >= SHARD_WORDS:
-                yield index()
-                numbers, following, entries, parts, sizes = fresh()
-    if sizes:
-        yield index()
+    def indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, entries, parts, sizes = shard = fresh()
+        for batch in batches:
+            for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
+                if lang not in numbers:
+                    numbers[lang] = _Numbers(lang, frequent, entries)
+                words = _words(text)
+                parts.append(np.fromiter(map(numbers[lang].__getitem__, words), "int32", len(words)))
+                sizes[lang] = sizes.get(lang, 0) + len(words) - words.count(_BREAK)
+                if sum(sizes.values()) >= SHARD_WORDS:
+                    yield index(*shard)
+                    numbers, entries, parts, sizes = shard = fresh()
+        if sizes:
+            yield index(*shard)
+
+    return indexes
 
 
 class _Index:
-    """One shard's sequences of up to ``longest`` words as intervals of rows, and their known totals.
+    """One shard's sequences of up to ``longest`` words as intervals of rows.
 
     ``interval[k]`` is the number of each row's interval for its first k words,
-    ``start[k]`` the first row of each, ``key[k]`` and ``total[k]`` the hash and the
-    total count of each.
+    ``start[k]`` the first row of each and ``key[k]`` its hash.
     """
 
-    def __init__(self, row: dict, longest: int):
-        before = np.frombuffer(row["words"].as_buffer(), "int32")
-        self.after = np.argsort(before, kind="stable")  # the row of the same text from its second word on
+    def __init__(self, words: bytes, vocabulary: bytes, longest: int):
+        self.entries = vocabulary.split(_BREAK)
+        before = np.frombuffer(words, np.min_scalar_type(len(self.entries)))
+        self.after = np.argsort(before, kind="stable").astype("int32")  # the row of the same text from its second word on
         self.first = before[self.after]
-        self.entries = row["vocabulary"].as_py().split(_BREAK)
-        words = np.array([xxhash.xxh3_64_intdigest(e) for e in self.entries], "uint64")
-        new = np.diff(self.first, prepend=-1) != 0
-        known = {c: row[c].values.to_numpy() for c in ("depths", "places", "totals")} if "depths" in row else None
-        self.interval, self.start, self.key, self.total = [None], [None], [None], [None]
+        keys = _keys(self.entries)
+        new = np.diff(self.first.astype("int32"), prepend=-1) != 0
+        self.interval, self.start, self.key = [None], [None], [None]
         for k in range(1, longest + 1):
             if k > 1:  # one word before each sequence of k-1 words
                 rest = self.interval[-1][self.after]
                 new = new | (np.diff(rest, prepend=-1) != 0)
-            start = np.flatnonzero(new)
-            key = words[self.first[start]]
+            start = np.flatnonzero(new).astype("int32")
+            key = keys[self.first[start]]
             self.key.append(key if k == 1 else mix(key + mix(self.key[-1][rest[start]], k)))
-            self.interval.append(np.cumsum(new) - 1)
+            self.interval.append(np.cumsum(new, dtype="int32") - 1)
             self.start.append(start)
-            self.total.append(np.zeros(len(start), "int64"))
-            if known:
-                own = known["depths"] == k
-                self.total[k][known["places"][own]] = known["totals"][own]
 
     def parts(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each sequence of k words, the intervals of its first and of its last k-1 words."""
@@ -146,20 +200,26 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {c: batch.column(c)[i] for c in batch.schema.names}
 
 
-def _count_sequences(k: int):
-    """How often each shard holds its sequences of k words whose parts are all frequent."""
+def _count_sequences(lengths: tuple[int, ...], pairs: FrequentParts | None = None):
+    """How often each shard holds its sequences of some lengths whose pairs of words can all be frequent."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            index = _Index(row, k)
-            if k == 1:
-                places = np.flatnonzero(index.first[index.start[1]])
-            else:
-                head, tail = index.parts(k)
-                places = np.flatnonzero((index.total[k - 1][head] > 0) & (index.total[k - 1][tail] > 0))
-            n = np.diff(np.append(index.start[k], len(index.first)))[places]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(places), row["shard"].as_py())), pa.array(index.key[k][places].view("int64")),
-                pa.array(places.astype("int32")), pa.array(n)], ["shard", "sequence", "place", "n"])
+            index = _Index(row["words"].as_py(), row["vocabulary"].as_py(), max(lengths))
+            for k in range(1, max(lengths) + 1):
+                if k == 1:
+                    wanted = index.first[index.start[1]] > 0  # no sequence holds an end word
+                else:
+                    head, tail = index.parts(k)
+                    wanted = wanted[head] & wanted[tail]
+                if k == 2 and pairs:
+                    wanted &= pairs.hold(index.key[2])
+                if k in lengths:
+                    places = np.flatnonzero(wanted)
+                    n = np.diff(np.append(index.start[k], len(index.first)))[places]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(places), row["shard"].as_py())), pa.array(np.full(len(places), k, "int32")),
+                        pa.array(index.key[k][places].view("int64")), pa.array(places.astype("int32")), pa.array(n.astype("int64")),
+                    ], ["shard", "length", "sequence", "place", "n"])
 
     return counts
 
@@ -167,17 +227,20 @@ def _count_sequences(k: int):
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The frequent sequences that a shard speaks for, and the keys of those that a longer one covers."""
     for row in _rows(batches):
-        index = _Index(row, LONGEST)
-        depths, places, speaks = (row[c].values.to_numpy(zero_copy_only=False) for c in ("depths", "places", "speaks"))
+        index = _Index(row["words"].as_py(), row["vocabulary"].as_py(), LONGEST)
+        lengths, places, totals, speaks = (row[c].values.to_numpy(zero_copy_only=False) for c in ("length", "place", "total", "speaks"))
+        known = [np.zeros(len(start), "int64") if k else None for k, start in enumerate(index.start)]
+        for k in range(1, LONGEST + 1):
+            known[k][places[lengths == k]] = totals[lengths == k]
         for k in range(2, LONGEST + 1):
-            total = index.total[k]
+            total = known[k]
             longer = np.zeros(len(total), "int64")
             if k < LONGEST:
                 for part in index.parts(k + 1):
-                    np.maximum.at(longer, part, index.total[k + 1])
+                    np.maximum.at(longer, part, known[k + 1])
             covered = (total > 0) & (100 * longer >= COVERED * total)
             own = np.zeros(len(total), bool)
-            own[places[(depths == k) & speaks]] = True
+            own[places[(lengths == k) & speaks]] = True
             told, hidden = np.flatnonzero(own & ~covered), np.flatnonzero(covered)
             yield pa.RecordBatch.from_arrays([
                 pa.array(index.key[k][hidden].view("int64")), pa.array(np.ones(len(hidden), bool)),
@@ -186,7 +249,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _ in range(k - 1):
                 at.append(index.after[at[-1]])
             words = [[index.entries[w].split(_SIDE) for w in index.first[rows]] for rows in at]
-            cuts = [(index.total[c][index.interval[c][at[0]]], index.total[k - c][index.interval[k - c][at[c]]]) for c in range(1, k)]
+            cuts = [(known[c][index.interval[c][at[0]]], known[k - c][index.interval[k - c][at[c]]]) for c in range(1, k)]
             both = pa.StructArray.from_arrays([pa.array(np.stack([c[i] for c in cuts], 1).ravel()) for i in (0, 1)], ["l", "r"])
             yield pa.RecordBatch.from_arrays([
                 pa.array(index.key[k][told].view("int64")), pa.array(np.zeros(len(told), bool)),
@@ -200,19 +263,23 @@ _NAMES = [c.split()[0] for c in _FOUND.split(", ", 5)]
 
 
 def frequent_sequences(index: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """Index rows with the places and totals of all their sequences that occur ``least`` times in all shards."""
-    found, known = None, index
-    for k in range(1, LONGEST + 1):
-        everywhere = Window.partitionBy("sequence")
-        totals = known.mapInArrow(_count_sequences(k), _COUNTS).select(
-            "shard", "place", F.sum("n").over(everywhere).alias("total"),
-            (F.min("shard").over(everywhere) == F.col("shard")).alias("speaks")).where(F.col("total") >= least)
-        totals = saved(totals.withColumn("depth", F.lit(k)), "sequences")
-        found = totals if found is None else found.union(totals)
-        listed = found.groupBy("shard").agg(F.collect_list(F.struct("depth", "place", "total", "speaks")).alias("s"))
-        known = index.join(listed, "shard").select(*index.columns, *[F.col(f"s.{c}").alias(f"{c}s") for c in ("depth", "place", "total")],
-                                                   F.col("s.speaks").alias("speaks"))
-    return known
+    """``index`` with the places and totals of all its sequences that occur ``least`` times in all shards.
+
+    ``speaks`` marks the one shard that reports a sequence.
+    """
+    everywhere = Window.partitionBy("sequence")
+
+    def totals(*counted) -> DataFrame:
+        return saved(index.mapInArrow(_count_sequences(*counted), _COUNTS).select(
+            "shard", "length", "sequence", "place", F.sum("n").over(everywhere).alias("total"),
+            (F.min("shard").over(everywhere) == F.col("shard")).alias("speaks")).where(F.col("total") >= least), "sequences")
+
+    short = totals((1, 2))
+    pairs = FrequentParts(short.where("length = 2 AND speaks").select("sequence"))
+    found = short.union(totals(tuple(range(3, LONGEST + 1)), pairs))
+    names = ("length", "place", "total", "speaks")
+    listed = found.groupBy("shard").agg(F.collect_list(F.struct(*names)).alias("s"))
+    return index.join(listed, "shard").select(*index.columns, *[F.col(f"s.{c}").alias(c) for c in names])
 
 
 def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
@@ -229,7 +296,9 @@ def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
     more frequent sequence comes first, then the first in code-point order.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
-    index = saved(texts.mapInArrow(_index_shards, _INDEX).withColumn("shard", F.monotonically_increasing_id()), "word_index")
+    words = texts.mapInArrow(_count_words, "sequence bigint, n bigint").groupBy("sequence").agg(F.sum("n").alias("n"))
+    frequent = FrequentParts(words.where(F.col("n") >= LEAST_COUNT))
+    index = saved(texts.mapInArrow(_index_shards(frequent), _INDEX).withColumn("shard", F.monotonically_increasing_id()), "word_index")
     sizes = index.select(F.explode("sizes").alias("lang", "n")).groupBy("lang").agg(F.sum("n").alias("n"))
     known = frequent_sequences(index.select("shard", "words", "vocabulary"))
     found = saved(known.mapInArrow(_describe, _FOUND), "collocations")
