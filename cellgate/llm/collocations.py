@@ -10,8 +10,8 @@ Sequences are counted in rounds, and Spark sums each round over all shards: word
 before any index is built, then sequences of two words, then longer ones.  A sequence
 cannot be more frequent than its parts, so each round leaves out what holds a part
 that is too rare.  A bit map of fixed size says which parts are frequent; where it
-errs, it lets a rare one pass, and the sums still tell.  In the end the totals come
-back to the shards, which then know the counts of all parts of their sequences.  No
+errs, it lets a rare one pass, and the sums still tell.  In the end one shard that holds
+a frequent sequence spells it out and names its parts, whose totals are joined.  No
 task needs the vocabulary or the counts of the whole corpus.
 
 Sequences are told apart by 64-bit hashes; among 10**9 distinct ones, the chance that
@@ -55,8 +55,8 @@ _BREAK, _SIDE = b"\xff", b"\xfe"
 _PIECES = bytes(0xFF if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 _INDEX = "words binary, vocabulary binary, sizes map<string,bigint>"
-_COUNTS = "shard bigint, length int, sequence bigint, place int, n bigint"
-_FOUND = "sequence bigint, covered boolean, lang string, phrase string, a bigint, parts array<struct<l:bigint,r:bigint>>"
+_COUNTS = "shard bigint, length int, sequence bigint, n bigint"
+_SPELLED = "sequence bigint, lang string, phrase string, parts array<struct<left:bigint,right:bigint>>"
 
 
 class FrequentParts:
@@ -214,72 +214,53 @@ def _count_sequences(lengths: tuple[int, ...], pairs: FrequentParts | None = Non
                 if k == 2 and pairs:
                     wanted &= pairs.hold(index.key[2])
                 if k in lengths:
-                    places = np.flatnonzero(wanted)
-                    n = np.diff(np.append(index.start[k], len(index.first)))[places]
+                    n = np.diff(np.append(index.start[k], len(index.first)))[wanted]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(places), row["shard"].as_py())), pa.array(np.full(len(places), k, "int32")),
-                        pa.array(index.key[k][places].view("int64")), pa.array(places.astype("int32")), pa.array(n.astype("int64")),
-                    ], ["shard", "length", "sequence", "place", "n"])
+                        pa.array(np.full(len(n), row["shard"].as_py())), pa.array(np.full(len(n), k, "int32")),
+                        pa.array(index.key[k][wanted].view("int64")), pa.array(n.astype("int64"))], ["shard", "length", "sequence", "n"])
 
     return counts
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The frequent sequences that a shard speaks for, and the keys of those that a longer one covers."""
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Language, text and parts of the sequences that each shard speaks for; parts are given for every cut."""
     for row in _rows(batches):
         index = _Index(row["words"].as_py(), row["vocabulary"].as_py(), LONGEST)
-        lengths, places, totals, speaks = (row[c].values.to_numpy(zero_copy_only=False) for c in ("length", "place", "total", "speaks"))
-        known = [np.zeros(len(start), "int64") if k else None for k, start in enumerate(index.start)]
-        for k in range(1, LONGEST + 1):
-            known[k][places[lengths == k]] = totals[lengths == k]
+        spoken = row["spoken"].values.to_numpy().view("uint64")
         for k in range(2, LONGEST + 1):
-            total = known[k]
-            longer = np.zeros(len(total), "int64")
-            if k < LONGEST:
-                for part in index.parts(k + 1):
-                    np.maximum.at(longer, part, known[k + 1])
-            covered = (total > 0) & (100 * longer >= COVERED * total)
-            own = np.zeros(len(total), bool)
-            own[places[(lengths == k) & speaks]] = True
-            told, hidden = np.flatnonzero(own & ~covered), np.flatnonzero(covered)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(index.key[k][hidden].view("int64")), pa.array(np.ones(len(hidden), bool)),
-                *(pa.nulls(len(hidden), t) for t in (pa.string(), pa.string(), pa.int64(), _PARTS))], _NAMES)
-            at = [index.start[k][told]]
+            own = np.flatnonzero(np.isin(index.key[k], spoken))
+            at = [index.start[k][own]]
             for _ in range(k - 1):
                 at.append(index.after[at[-1]])
             words = [[index.entries[w].split(_SIDE) for w in index.first[rows]] for rows in at]
-            cuts = [(known[c][index.interval[c][at[0]]], known[k - c][index.interval[k - c][at[c]]]) for c in range(1, k)]
-            both = pa.StructArray.from_arrays([pa.array(np.stack([c[i] for c in cuts], 1).ravel()) for i in (0, 1)], ["l", "r"])
+            parts = [(index.key[c][index.interval[c][at[0]]], index.key[k - c][index.interval[k - c][at[c]]]) for c in range(1, k)]
+            both = pa.StructArray.from_arrays([pa.array(np.stack([p[i] for p in parts], 1).ravel().view("int64")) for i in (0, 1)], ["left", "right"])
             yield pa.RecordBatch.from_arrays([
-                pa.array(index.key[k][told].view("int64")), pa.array(np.zeros(len(told), bool)),
-                pa.array([side.decode() for side, _ in words[0]], pa.string()),
+                pa.array(index.key[k][own].view("int64")), pa.array([side.decode() for side, _ in words[0]], pa.string()),
                 pa.array([b" ".join(w for _, w in phrase).decode() for phrase in zip(*words)], pa.string()),
-                pa.array(total[told]), pa.ListArray.from_arrays(np.arange(len(told) + 1, dtype="int32") * (k - 1), both)], _NAMES)
-
-
-_PARTS = pa.list_(pa.struct([("l", pa.int64()), ("r", pa.int64())]))
-_NAMES = [c.split()[0] for c in _FOUND.split(", ", 5)]
+                pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype="int32") * (k - 1), both)], ["sequence", "lang", "phrase", "parts"])
 
 
 def frequent_sequences(index: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """``index`` with the places and totals of all its sequences that occur ``least`` times in all shards.
-
-    ``speaks`` marks the one shard that reports a sequence.
-    """
-    everywhere = Window.partitionBy("sequence")
-
+    """``(sequence, length, a, shard)`` of all that occur ``a`` >= ``least`` times in all shards; ``shard`` is one that holds it."""
     def totals(*counted) -> DataFrame:
-        return saved(index.mapInArrow(_count_sequences(*counted), _COUNTS).select(
-            "shard", "length", "sequence", "place", F.sum("n").over(everywhere).alias("total"),
-            (F.min("shard").over(everywhere) == F.col("shard")).alias("speaks")).where(F.col("total") >= least), "sequences")
+        return saved(index.mapInArrow(_count_sequences(*counted), _COUNTS).groupBy("sequence").agg(
+            F.min("length").alias("length"), F.sum("n").alias("a"), F.min("shard").alias("shard")).where(F.col("a") >= least), "sequences")
 
     short = totals((1, 2))
-    pairs = FrequentParts(short.where("length = 2 AND speaks").select("sequence"))
-    found = short.union(totals(tuple(range(3, LONGEST + 1)), pairs))
-    names = ("length", "place", "total", "speaks")
-    listed = found.groupBy("shard").agg(F.collect_list(F.struct(*names)).alias("s"))
-    return index.join(listed, "shard").select(*index.columns, *[F.col(f"s.{c}").alias(c) for c in names])
+    return short.union(totals(tuple(range(3, LONGEST + 1)), FrequentParts(short.where("length = 2"))))
+
+
+def scored_cuts(spelled: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every cut of every sequence, with the counts of both parts and the score."""
+    def side(name: str, n: str) -> DataFrame:
+        return totals.select(F.col("sequence").alias(name), F.col("a").alias(n))
+
+    cuts = spelled.join(totals.select("sequence", "length", "a"), "sequence").select(
+        "sequence", "length", "a", F.posexplode("parts").alias("cut", "part")).select("*", "part.left", "part.right").drop("part")
+    counted = cuts.join(side("left", "l"), "left").join(side("right", "r"), "right")
+    return counted.withColumn("score", F.expr(
+        "(2000000 * cast(a AS decimal(20,0))) div (cast(l AS decimal(20,0)) + cast(r AS decimal(20,0)))"))
 
 
 def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
@@ -300,13 +281,17 @@ def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
     frequent = FrequentParts(words.where(F.col("n") >= LEAST_COUNT))
     index = saved(texts.mapInArrow(_index_shards(frequent), _INDEX).withColumn("shard", F.monotonically_increasing_id()), "word_index")
     sizes = index.select(F.explode("sizes").alias("lang", "n")).groupBy("lang").agg(F.sum("n").alias("n"))
-    known = frequent_sequences(index.select("shard", "words", "vocabulary"))
-    found = saved(known.mapInArrow(_describe, _FOUND), "collocations")
-    told = found.where("NOT covered").join(found.where("covered").select("sequence"), "sequence", "left_anti")
-    cuts = F.transform("parts", lambda p, k: F.struct(
-        F.call_function("div", 2_000_000 * F.col("a").cast("decimal(20,0)"), (p["l"] + p["r"]).cast("decimal(20,0)")).alias("score"),
-        k.alias("cut"), p["l"].alias("l"), p["r"].alias("r")))
-    scored = told.withColumn("best", F.array_min(cuts)).select("lang", "phrase", "a", "best.l", "best.r", "best.score")
+    totals = frequent_sequences(index)
+    spoken = totals.where("length > 1").groupBy("shard").agg(F.collect_list("sequence").alias("spoken"))
+    spelled = saved(index.select("shard", "words", "vocabulary").join(spoken, "shard").mapInArrow(_spell, _SPELLED), "phrases")
+    cuts = saved(scored_cuts(spelled, totals), "cuts")
+    # The first and the last words of a longer sequence, one word less, may occur mostly within it.
+    ends = cuts.where("length > 2")
+    covered = ends.where(f"cut = 0 AND 100 * a >= {COVERED} * r").select("right").union(
+        ends.where(f"cut = length - 2 AND 100 * a >= {COVERED} * l").select("left")).toDF("sequence")
+    lowest = cuts.groupBy("sequence").agg(F.first("a").alias("a"), F.min(F.struct("score", "cut", "l", "r")).alias("best"))
+    scored = spelled.join(lowest, "sequence").join(covered, "sequence", "left_anti").select(
+        "lang", "phrase", "a", "best.l", "best.r", "best.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
     return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
