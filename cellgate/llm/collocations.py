@@ -41,12 +41,12 @@ LEAST_COUNT = 30
 COVERED = 80
 #: Sequences returned for each language.
 TOP = 2000
-#: Words in one index, about; it takes 4 bytes a word, and some 50 MB to build.
-SHARD_WORDS = 500_000
-#: Bits of the map of frequent parts (16 MB).
-MAP_BITS = 2**27
+#: Words in one index, about; it takes up to 4 bytes a word.
+SHARD_WORDS = 300_000
+#: Bits of the map of frequent parts (4 MB).
+MAP_BITS = 2**25
 #: Distinct words that a task counts before it passes them on.
-_COUNTED = 200_000
+_COUNTED = 100_000
 #: Language of rows that have none.
 NO_LANGUAGE = "und"
 

@@ -30,9 +30,11 @@ from cellgate.llm.columns import read_documents, whole_text
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Encoded words kept per Python worker; when full, the memory starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Characters encoded at a time.
-SLICE = 8_000_000
+SLICE = 2_000_000
+#: Texts encoded and decoded before their ids are passed on.
+TOGETHER = 1_000
 
 
 class PieceModel:
@@ -204,23 +206,27 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+def _encoded(model: PieceModel, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text, found for about SLICE characters at a time."""
+    encoded: list[bytes] = []
+    slice_: list[str] = []
+    size = 0
+    for text in texts:
+        slice_.append(text.as_py())
+        size += len(slice_[-1])
+        if size > SLICE:
+            encoded += model.encode(slice_)
+            slice_, size = [], 0
+    encoded += model.encode(slice_)
+    offsets = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype("int32")
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "int32")))
+
+
 def encode_text(df: DataFrame, model_file: str, text: str = "text", output: str = "ids") -> DataFrame:
     """``df`` with the piece ids of each whole text; NULL and empty texts have none."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        model = load_model(model_file)
-        encoded: list[bytes] = []
-        slice_: list[str] = []
-        size = 0
-        for text in texts:
-            slice_.append(text.as_py())
-            size += len(slice_[-1])
-            if size > SLICE:
-                encoded += model.encode(slice_)
-                slice_, size = [], 0
-        encoded += model.encode(slice_)
-        offsets = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype("int32")
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "int32")))
+        return _encoded(load_model(model_file), texts)
 
     # Without this mark, a plan that also decodes the ids would encode every text once more for that.
     return df.withColumn(output, ids.asNondeterministic()(whole_text(text)))
@@ -236,9 +242,24 @@ def decode_ids(df: DataFrame, model_file: str, ids: str = "ids", output: str = "
     return df.withColumn(output, texts(F.col(ids)))
 
 
+def encode_and_compare(docs: DataFrame, model_file: str) -> DataFrame:
+    """``(doc_id, ids, round_trip)``: the ids of each whole text, and whether decoding them gives it again.
+
+    Both happen in one step, so the ids don't go to another Python worker with a
+    memory of its own.  NULL and empty texts have no ids, and give the empty text.
+    """
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_model(model_file)
+        for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, b.num_rows, TOGETHER)):
+            ids = _encoded(model, batch.column("text"))
+            same = [model.decode(own.values.to_numpy().tolist()) == text.as_py() for own, text in zip(ids, batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(same, pa.bool_())], ["doc_id", "ids", "round_trip"])
+
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(compared, "doc_id bigint, ids array<int>, round_trip boolean")
+
+
 def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives the text again."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    docs = read_documents(spark, folder).select("doc_id", whole_text().alias("text"))
-    both = decode_ids(encode_text(docs, model_file), model_file)
-    return both.select("doc_id", F.size("ids").alias("n_ids"), "ids", (F.col("decoded") == F.col("text")).alias("round_trip"))
+    both = encode_and_compare(read_documents(spark, folder), model_file)
+    return both.select("doc_id", F.size("ids").alias("n_ids"), "ids", "round_trip")

@@ -31,7 +31,7 @@ LEAST_COUNT = 2
 MARGIN = 10
 
 #: Distinct words that a task counts before it passes them on.
-_COUNTED = 300_000
+_COUNTED = 150_000
 #: Distances, or letters of pairs, that are worked on together.
 _TOGETHER = 4_000_000
 
