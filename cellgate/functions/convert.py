@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellgate.functions.text import (
     JAVA_DOUBLE,
@@ -32,16 +31,6 @@ DECLARED_TYPES = {
     "STRING": "string",
 }
 
-_SPARK_TYPES = {
-    "bigint": T.LongType(),
-    "int": T.IntegerType(),
-    "double": T.DoubleType(),
-    "decimal(10,2)": T.DecimalType(10, 2),
-    "timestamp_ntz": T.TimestampNTZType(),
-    "binary": T.BinaryType(),
-    "string": T.StringType(),
-}
-
 
 def spark_type_name(declared: str | None) -> str:
     """Spark type name for a declared type; unknown or missing is string."""
@@ -50,13 +39,6 @@ def spark_type_name(declared: str | None) -> str:
     return DECLARED_TYPES.get(declared.upper(), "string")
 
 
-def spark_type(declared: str | None) -> T.DataType:
-    """Spark type for a declared type name or a Spark type name."""
-    if declared in _SPARK_TYPES:
-        return _SPARK_TYPES[declared]
-    return _SPARK_TYPES[spark_type_name(declared)]
-
-
 def spark_type_column(declared: Column) -> Column:
     """The same mapping as a Column over a declared-type column."""
     upper = F.upper(declared)

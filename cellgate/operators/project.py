@@ -7,13 +7,12 @@ quarantine tables add the governance columns used to track disputes.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellgate.functions.convert import convert_text, spark_type_column, spark_type_name
+from cellgate.functions.convert import DECLARED_TYPES, convert_text, spark_type_column, spark_type_name
 from cellgate.functions.text import is_blank
 
 DEFAULT_PREFIX = "e_"
@@ -47,6 +46,7 @@ QUARANTINE_TAIL = (
 class DeclaredField:
     name: str
     type_name: str  # Spark type name, from convert.DECLARED_TYPES
+    added_at: str | None = None  # when the column joined a table that existed before
 
 
 def declared_fields(table_fields: DataFrame) -> DataFrame:
@@ -56,10 +56,39 @@ def declared_fields(table_fields: DataFrame) -> DataFrame:
         table_fields.dropDuplicates(["table_name", "field_seq"])
         .withColumn("_n", F.row_number().over(w))
         .where(F.col("_n") == 1)
-        .select("table_name", "field_seq", "field_name", "field_type")
+        .select("table_name", "field_seq", "field_name", "field_type", _in_force_from(table_fields).alias("effective_from"))
     )
 
 
+def _in_force_from(table_fields: DataFrame) -> Column:
+    """When a field starts to be declared; schemas that do not say so declare it for all time."""
+    return F.col("effective_from") if "effective_from" in table_fields.columns else F.lit(None).cast("timestamp_ntz")
+
+
+def table_layouts(table_fields: DataFrame) -> DataFrame:
+    """One row per table, ``(layout_table, fields)``: its fields in order, each with name, type and start."""
+    field = F.struct("field_seq", F.col("field_name").alias("name"), spark_type_column(F.col("field_type")).alias("type"), "effective_from")
+    return declared_fields(table_fields).groupBy(F.col("table_name").alias("layout_table")).agg(
+        F.array_sort(F.collect_list(field)).alias("fields"))
+
+
+def typed_values(after: Column, fields: Column, at: Column) -> Column:
+    """The fields a row's own table declares at time ``at``, as one VARIANT object of typed values."""
+    def cell(f: Column) -> Column:
+        text, value = F.try_element_at(after, f["name"]), F.lit(None).cast("variant")
+        for type_name in sorted(set(DECLARED_TYPES.values())):
+            value = F.when(f["type"] == type_name, convert_text(text, type_name).cast("variant")).otherwise(value)
+        return F.struct(f["name"], value)
+
+    declared = F.filter(fields, lambda f: f["effective_from"].isNull() | (f["effective_from"] <= at))
+    return F.to_variant_object(F.map_from_entries(F.transform(declared, cell)))
+
+
+def read_value(values: Column, field: DeclaredField) -> Column:
+    """One typed column of a VARIANT object; NULL for rows from before the column was declared."""
+    return F.try_variant_get(values, '$["' + field.name.replace("\\", "\\\\").replace('"', '\\"') + '"]', field.type_name)
+
+
 def schemas_for(table_fields: DataFrame, tables: list[str] | None = None) -> dict[str, list[DeclaredField]]:
     """Declared columns per table, for building typed projections.
 
@@ -70,7 +99,8 @@ def schemas_for(table_fields: DataFrame, tables: list[str] | None = None) -> dic
         df = df.where(F.col("table_name").isin(*tables))
     out: dict[str, list[DeclaredField]] = {}
     for r in df.orderBy("table_name", "field_seq").collect():
-        out.setdefault(r["table_name"], []).append(DeclaredField(r["field_name"], spark_type_name(r["field_type"])))
+        out.setdefault(r["table_name"], []).append(
+            DeclaredField(r["field_name"], spark_type_name(r["field_type"]), r["effective_from"] and str(r["effective_from"])))
     return out
 
 
@@ -135,6 +165,8 @@ def record_id(topic_number: Column, partition: Column, offset: Column) -> Column
 
 _LINEAGE = ("topic", "kafka_partition", "kafka_offset")
 _LINEAGE_TYPES = ("string", "int", "bigint")
+# The business columns of all tables, each row with those of its own table.
+VALUES = "row_values"
 TAILS = {"clean": CLEAN_TAIL, "quarantine": QUARANTINE_TAIL}
 
 
@@ -150,37 +182,21 @@ def stored_name(name: str, declared: set[str]) -> str:
     return name
 
 
-def shared_column(field: DeclaredField) -> str:
-    """Column that holds a declared field in the dataset all tables share.
-
-    Tables that declare the same name and type use the same column.  Spark
-    compares names without case, so a name with capitals is told apart by a digest.
-    """
-    mark = "" if field.name == field.name.lower() else "_" + hashlib.md5(field.name.encode()).hexdigest()[:8]
-    return f"{field.name}{mark}__{field.type_name.split('(')[0]}"
-
-
-def shared_schema(kind: str, fields: list[DeclaredField]) -> dict[str, str]:
-    """Columns and type names of the shared dataset of a kind (clean or quarantine)."""
-    return {
-        "id": "bigint",
-        **{shared_column(f): f.type_name for f in fields},
-        **dict(TAILS[kind]),
-        **dict(zip(_LINEAGE, _LINEAGE_TYPES)),
-        "target": "string",
-        "batch_id": "bigint",
-    }
+def shared_schema(kind: str) -> dict[str, str]:
+    """Columns and type names of the dataset that all tables of a kind (clean or quarantine) share."""
+    return {"id": "bigint", VALUES: "variant", **dict(TAILS[kind]), **dict(zip(_LINEAGE, _LINEAGE_TYPES)),
+            "target": "string", "batch_id": "bigint"}
 
 
-def target_columns(kind: str, fields: list[DeclaredField]) -> dict[str, str]:
-    """Columns of one result table and the shared columns they are read from, in layout order."""
+def target_columns(kind: str, fields: list[DeclaredField]) -> list[Column]:
+    """Columns of one result table, read from the shared dataset, in layout order."""
     declared = {f.name.lower() for f in fields}
     fixed = [*[n for n, _ in TAILS[kind]], *_LINEAGE, "batch_id"]
-    return {
-        stored_name("id", declared): "id",
-        **{f.name: shared_column(f) for f in fields},
-        **{stored_name(n, declared): n for n in fixed},
-    }
+    return [
+        F.col("id").alias(stored_name("id", declared)),
+        *[read_value(F.col(VALUES), f).alias(f.name) for f in fields],
+        *[F.col(n).alias(stored_name(n, declared)) for n in fixed],
+    ]
 
 
 def _clean_tail() -> list[Column]:
@@ -221,18 +237,12 @@ def quarantine_rows(verdicts: DataFrame, fields: list[DeclaredField], write_time
     return verdicts.select(*_LINEAGE, *typed_columns(fields), *_quarantine_tail(write_time))
 
 
-def shared_rows(verdicts: DataFrame, kind: str, fields: list[DeclaredField], write_time: Column) -> DataFrame:
-    """Rows of all tables of a kind, as the shared dataset holds them.
-
-    ``fields`` are the declared fields of all tables.  A column that a row's own
-    table does not declare may hold a value too; the table's layout leaves it out.
-    """
-    distinct = {shared_column(f): f for f in fields}
-    after = F.col("after")
-    body = [convert_text(F.try_element_at(after, F.lit(f.name)), f.type_name).alias(c) for c, f in distinct.items()]
+def shared_rows(verdicts: DataFrame, kind: str, write_time: Column) -> DataFrame:
+    """Rows of all tables of a kind as their shared dataset holds them; ``fields`` is the layout of each row's table."""
     tail = _clean_tail() if kind == "clean" else _quarantine_tail(write_time)
     return verdicts.where(F.col("route") == kind).select(
-        F.col("record_id").alias("id"), *body, *tail, *_LINEAGE, "target")
+        F.col("record_id").alias("id"), typed_values(F.col("after"), F.col("fields"), F.col("kafka_ts")).alias(VALUES),
+        *tail, *_LINEAGE, "target")
 
 
 def poison_rows(verdicts: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ Stages:
 
 All tables of a kind share one dataset, so the number of jobs does not grow
 with the number of tables.  ``read_target`` gives a table its own columns.
+A row's business columns are one VARIANT value, so it is converted to the columns
+of its own table only, and a column added later needs no rewriting of older files.
 Every write replaces its batch's partition, so running the job again with
 the same batch id leaves each record exactly once in every output.
 """
@@ -18,12 +20,12 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cellgate.functions.convert import convert_text, spark_type, spark_type_column
+from cellgate.functions.convert import convert_text, spark_type_column
 from cellgate.functions.text import is_present
 from cellgate.operators.envelope import MESSAGE_KEY
 from cellgate.operators.gate import VERDICT_COLUMNS, judge_messages, sized_broadcast
@@ -40,6 +42,7 @@ from cellgate.operators.project import (
     schemas_for,
     shared_rows,
     shared_schema,
+    table_layouts,
     target_columns,
     target_layouts,
 )
@@ -52,6 +55,7 @@ STAGED = "_verdicts"
 POISON = "_poison"
 DELETES = "_deletes"
 TOPICS = "_topics"
+DECISIONS = "_decisions"
 SHARED = {"clean": "_clean", "quarantine": "_quarantine"}
 
 _STAGED_EXTRA = ("kafka_ts", "raw_value", "record_timestamp", "keyfields", "after", "invalid_prefix", "violated_fields")
@@ -140,26 +144,30 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def ensure_targets(spark: SparkSession, run: GateRun, out_dir: str) -> dict[str, TargetLayout]:
-    """Create every declared clean and quarantine table that does not exist yet.
+    """Create the declared clean and quarantine tables that are missing, and add new columns to the others.
 
     The output folder's layout catalog (one file, JSON Lines) records the fields
-    of each table; a table without rows reads as empty.  Tables already in the
-    catalog keep their layout.
+    of each table, and when those that came later were added; a table without
+    rows reads as empty.  A column that is no longer declared stays.  A new type
+    applies to all rows, and values that it cannot hold read as NULL.
     """
     declared = schemas_for(run.tables.fields)
     prefixes = {r["table_name"]: r["invalid_prefix"] or DEFAULT_PREFIX
                 for r in run.tables.monitored.select("table_name", "invalid_prefix").collect()}
-    wanted = {}
-    for table, fields in declared.items():
-        wanted[table] = TargetLayout("clean", fields)
-        wanted[prefixes.get(table, DEFAULT_PREFIX) + table] = TargetLayout("quarantine", fields)
     catalog = read_layouts(spark, out_dir)
-    if wanted.keys() - catalog.keys():
-        catalog = wanted | catalog
-        lines = [json.dumps({"table": n, "kind": x.kind, "fields": [[f.name, f.type_name] for f in x.fields]})
-                 for n, x in sorted(catalog.items())]
+    now, found = str(datetime.now(UTC).replace(tzinfo=None)), dict(catalog)
+    for table, fields in declared.items():
+        for kind, name in (("clean", table), ("quarantine", prefixes.get(table, DEFAULT_PREFIX) + table)):
+            known = {f.name: f for f in catalog[name].fields} if name in catalog else None
+            for f in fields if known is not None else ():
+                added = known[f.name].added_at if f.name in known else f.added_at or now
+                known[f.name] = DeclaredField(f.name, f.type_name, added)
+            found[name] = TargetLayout(kind, fields if known is None else list(known.values()))
+    if found != catalog:
+        lines = [json.dumps({"table": n, "kind": x.kind, "fields": [[f.name, f.type_name, f.added_at] for f in x.fields]})
+                 for n, x in sorted(found.items())]
         _write_text(spark, f"{out_dir.rstrip('/')}/{LAYOUT_FILE}", "\n".join(lines))
-    return catalog
+    return found
 
 
 def read_layouts(spark: SparkSession, out_dir: str) -> dict[str, TargetLayout]:
@@ -172,28 +180,46 @@ def read_layouts(spark: SparkSession, out_dir: str) -> dict[str, TargetLayout]:
     return out
 
 
-def read_shared(spark: SparkSession, out_dir: str, kind: str, layouts: dict[str, TargetLayout]) -> DataFrame:
-    """The dataset that all tables of a kind share; empty before the first write."""
-    fields = [f for x in layouts.values() for f in x.fields]
-    schema = T.StructType([T.StructField(n, spark_type(t)) for n, t in shared_schema(kind, fields).items()])
-    path = target_path(out_dir, SHARED[kind])
+def read_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Later decisions about written records: settled in quarantine, or moved there from a clean table."""
+    schema = "topic string, kafka_partition int, kafka_offset bigint, action string, at timestamp_ntz, batch_id bigint"
+    path = target_path(out_dir, DECISIONS)
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
+def read_shared(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """The dataset that all tables of a kind share, as later decisions left it; empty before the first write.
+
+    A decision applies to rows written before it, which have a greater batch id.
+    """
+    schema = ", ".join(f"{n} {t}" for n, t in shared_schema(kind).items())
+    path = target_path(out_dir, SHARED[kind])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path)
+    if not path_exists(spark, target_path(out_dir, DECISIONS)):
+        return rows
+    decided = read_decisions(spark, out_dir).where((F.col("action") == "moved") == F.lit(kind == "clean"))
+    decided = decided.select(*[F.col(c).alias(f"_{c}") for c in (*MESSAGE_KEY, "batch_id")], "at")
+    same = F.expr(" AND ".join([*(f"{c} = _{c}" for c in MESSAGE_KEY), "batch_id > _batch_id"]))
+    if kind == "clean":
+        return rows.join(decided, same, "left_anti")
+    return rows.join(decided, same, "left").withColumn("dispute_settlement_time", F.coalesce("at", "dispute_settlement_time")).select(*rows.columns)
+
+
 def _as_target(shared: DataFrame, name: str, layout: TargetLayout) -> DataFrame:
-    columns = target_columns(layout.kind, layout.fields)
-    return shared.where(F.col("target") == F.lit(name)).select(*[shared[f"`{c}`"].alias(n) for n, c in columns.items()])
+    return shared.where(F.col("target") == F.lit(name)).select(*target_columns(layout.kind, layout.fields))
 
 
 def read_target(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """One result table with its declared layout."""
-    layouts = read_layouts(spark, out_dir)
-    return _as_target(read_shared(spark, out_dir, layouts[name].kind, layouts), name, layouts[name])
+    layout = read_layouts(spark, out_dir)[name]
+    return _as_target(read_shared(spark, out_dir, layout.kind), name, layout)
 
 
 def register_targets(spark: SparkSession, out_dir: str, layouts: dict[str, TargetLayout]) -> None:
     """Make each result table queryable by name, empty ones included."""
-    shared = {kind: read_shared(spark, out_dir, kind, layouts) for kind in SHARED}
+    shared = {kind: read_shared(spark, out_dir, kind) for kind in SHARED}
     for name, layout in layouts.items():
         _as_target(shared[layout.kind], name, layout).createOrReplaceTempView(f"`{name.replace('`', '``')}`")
 
@@ -220,10 +246,11 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
         )
     staged = written(to_write, target_path(out_dir, STAGED), batch_id, partition_by=("route",))
 
-    fields = [f for x in layouts.values() for f in x.fields]
+    layout = sized_broadcast(table_layouts(run.tables.fields))
+    routed = staged.join(layout, F.col("table_name") == F.col("layout_table"))
     stamp = F.lit(spark.sql("SELECT localtimestamp() AS t").first()["t"]).cast("timestamp_ntz")
     for kind, name in SHARED.items():
-        write_batch(shared_rows(staged, kind, fields, stamp), target_path(out_dir, name), batch_id, ("target",))
+        write_batch(shared_rows(routed, kind, stamp), target_path(out_dir, name), batch_id, ("target",))
     unrouted = staged.where(F.col("route") == "unrouted")
     write_batch(unrouted_rows(unrouted), target_path(out_dir, UNROUTED), batch_id)
     # Side outputs: undecodable messages and deletes, each record once per batch.
