@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters up to U+0020, which Java's String.trim strips from both ends.
-_JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_JAVA_TRIM = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Unicode white space (the White_Space property plus the four separator
 # controls U+001C..U+001F), used by the metadata gate's blank test.
@@ -19,16 +19,16 @@ _UNICODE_BLANK = r"^[\p{IsWhite_Space}\x{1c}-\x{1f}]*$"
 
 # Number text that Java's Double.parseDouble reads: optional sign, then NaN,
 # Infinity, or a decimal with optional fraction and exponent.
-JAVA_DOUBLE = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+JAVA_DOUBLE = r"\A[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 # Whole-number text accepted for BIGINT and INT columns.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 # Record and cell time stamps: date, time, optional fraction.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 # Epoch milliseconds: digits, with a leading minus before 1970.
-EPOCH_MILLIS = r"^-?[0-9]+$"
+EPOCH_MILLIS = r"\A-?[0-9]+\z"
 
 # Time stamps are microseconds in 64 bits, so this is the greatest count of milliseconds.
 MAX_EPOCH_MILLIS = (2**63 - 1) // 1000

@@ -32,8 +32,8 @@ _CORRUPT = "_corrupt"
 
 
 def _wrapped(record: T.DataType) -> T.StructType:
-    """Schema of a message inside ``{"message": ..., "end": 1}``."""
-    message = T.StructType([T.StructField("data", T.ArrayType(record))])
+    """Schema of a message inside ``{"message": [...], "end": 1}``."""
+    message = T.ArrayType(T.StructType([T.StructField("data", T.ArrayType(record))]))
     return T.StructType([
         T.StructField("message", message), T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType()),
     ])
@@ -70,14 +70,14 @@ def _wrap(value: Column) -> Column:
     """The text that is parsed for a message.
 
     The JSON parser stops at the end of the first value, so the message is put
-    inside an object, where text after it is an error.  It also respells
+    alone inside an array of an object, where text after it is an error.  It also respells
     fractions and exponents (1e12 as 1.0E12), so such cell values are quoted.
     """
-    return F.concat(F.lit('{"message":'), F.regexp_replace(value, _CELL_NUMBER, '$1"$2"'), F.lit(',"end":1}'))
+    return F.concat(F.lit('{"message":['), F.regexp_replace(value, _CELL_NUMBER, '$1"$2"'), F.lit('],"end":1}'))
 
 
 def _whole(parsed: Column) -> Column:
-    return F.coalesce(parsed[_CORRUPT].isNull() & (parsed["end"] == 1), F.lit(False))
+    return F.coalesce(parsed[_CORRUPT].isNull() & (parsed["end"] == 1) & (F.size(parsed["message"]) == 1), F.lit(False))
 
 
 def _tag_records(data: Column) -> Column:
@@ -121,14 +121,14 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFr
     empty = F.array().cast(T.ArrayType(T.StructType([T.StructField("rec", RECORD), T.StructField("is_object", T.BooleanType())])))
 
     def loose_result(parsed: Column) -> Column:  # a lambda's argument is evaluated once
-        return F.when(_whole(parsed), F.coalesce(_loose_records(parsed["message"]["data"]), empty))
+        return F.when(_whole(parsed), F.coalesce(_loose_records(parsed["message"][0]["data"]), empty))
 
     # records: NULL means "not decodable"; each branch is evaluated lazily.
     records = (
         F.when(value.isNull() | is_json_blank, F.lit(None))
         .when(is_json_null, empty)
         .when(~is_object_text, F.lit(None))
-        .when(_whole(strict), F.coalesce(_tag_records(strict["message"]["data"]), empty))
+        .when(_whole(strict), F.coalesce(_tag_records(strict["message"][0]["data"]), empty))
         .otherwise(F.get(F.transform(F.array(loose), loose_result), 0))
     )
     # A Generate node keeps later filters from re-running the parse.

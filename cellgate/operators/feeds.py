@@ -31,11 +31,16 @@ def uniform(seed: int | Column, *parts: Column | str) -> Column:
 
 
 def _plain_double(x: Column) -> Column:
-    """A double as plain decimal text (no exponent); NaN and Infinity as named."""
-    s = x.cast("string")
-    dec = x.try_cast("decimal(38,12)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", "")
-    return F.when(s.contains("E") & dec.isNotNull(), trimmed).otherwise(s)
+    """A double with all its digits and no exponent; NaN and Infinity as named."""
+    text = x.cast("string")
+    part = [F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i) for i in range(5)]
+    fraction = F.regexp_replace(part[3], "0+$", "")
+    exponent = part[4].try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), part[2], fraction)
+    digits = F.concat(part[2], F.rpad(fraction, F.greatest(exponent, F.length(fraction)), F.lit("0")))
+    rest = F.substr(digits, exponent + 2)
+    large = F.concat(F.substr(digits, F.lit(1), exponent + 1), F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    return F.when(part[0] == "", text).otherwise(F.concat(part[1], F.when(exponent < 0, small).otherwise(large)))
 
 
 def cell_text(c: Column, dtype: T.DataType) -> Column:

@@ -2,7 +2,8 @@
 
 Stages run in a fixed order and the first failure wins:
 
-``system``     the message does not decode (NULL, blank, broken JSON, a JSON
+``system``     the message does not decode, or a rule that applies to it has an
+               invalid pattern; a message does not decode (NULL, blank, broken JSON, a JSON
                value other than an object or null, ``data`` not an array, or
                ``data[0]`` not an object);
 ``empty``      no records;
@@ -29,7 +30,11 @@ from cellgate.functions.text import is_blank
 from cellgate.operators.envelope import decode_messages, first_records, later_records
 from cellgate.operators.rules import (
     MAX_LITERAL_PATTERNS,
+    UNCHECKED,
     error_fields,
+    invalid_patterns,
+    regex_patterns,
+    set_aside,
     table_rule_config,
     version_at,
     violations,
@@ -90,11 +95,15 @@ class GateConfig:
     tables: DataFrame
     patterns: list[str] | None
     broadcast: bool = True
+    invalid: tuple[str, ...] = ()  # patterns that do not compile; what reaches them is not checked
 
 
 def gate_config(monitored: DataFrame, rule_specs: DataFrame) -> GateConfig:
     """Join monitored tables with their versioned rule sets (one row per table)."""
-    rules = table_rule_config(rule_specs)
+    n_tables, n_rules, patterns = config_profile(monitored, rule_specs)
+    named = patterns if patterns is not None else regex_patterns(rule_specs, limit=None)
+    invalid = invalid_patterns(rule_specs.sparkSession, named)
+    rules = table_rule_config(set_aside(rule_specs, invalid))
     tables = monitored.select(
         F.col("table_name").alias("_cfg_table"),
         F.col("onboarded_at").alias("_cfg_onboarded_at"),
@@ -102,11 +111,11 @@ def gate_config(monitored: DataFrame, rule_specs: DataFrame) -> GateConfig:
         F.col("invalid_prefix").alias("_cfg_prefix"),
     ).join(rules.withColumnRenamed("table_name", "_cfg_table").withColumnRenamed("versions", "_cfg_versions"),
            "_cfg_table", "left")
-    n_tables, n_rules, patterns = config_profile(monitored, rule_specs)
     # One row per monitored table (names are unique), carrying its rule arrays,
     # so the two input row counts bound what is broadcast.
     fits = n_tables <= MAX_BROADCAST_ROWS and n_rules <= MAX_BROADCAST_RULES
-    return GateConfig(tables=F.broadcast(tables) if fits else tables, patterns=patterns, broadcast=fits)
+    literals = None if patterns is None else [p for p in patterns if p not in invalid]
+    return GateConfig(F.broadcast(tables) if fits else tables, literals, fits, tuple(invalid))
 
 
 def config_profile(monitored: DataFrame, rule_specs: DataFrame) -> tuple[int, int, list[str] | None]:
@@ -197,16 +206,21 @@ def apply_gates(records: DataFrame, config: GateConfig, time_col: str = "kafka_t
                                         "rule_type:string,code:string,value:string,message:string>>"))
         .alias("violations"),
     )
-    stage = F.when(
-        F.col("envelope_stage") == "checked",
-        F.when(F.size("violations") > 0, F.lit("rules")).otherwise(F.lit("passed")),
-    ).otherwise(F.col("envelope_stage"))
+    failed = F.col("violations")
+    if config.invalid:  # the other rules' violations stay visible
+        judged = judged.withColumns({
+            "unchecked": F.exists(failed, lambda x: x["code"] == UNCHECKED),
+            "violations": F.filter(failed, lambda x: x["code"] != UNCHECKED)})
+        failed = F.when(F.col("unchecked"), F.filter(failed, lambda x: F.lit(False))).otherwise(failed)
+    stage = F.when(F.col("envelope_stage") != "checked", F.col("envelope_stage")).when(F.size(failed) > 0, "rules").otherwise("passed")
+    if config.invalid:
+        stage = F.when(F.col("unchecked"), "system").otherwise(stage)
     return judged.select(
         "*",
         stage.alias("stage"),
         stage.isin("passed", "skipped").alias("success"),
-        error_fields(F.col("violations")).alias("error_fields"),
-        F.size("violations").cast("int").alias("error_count"),
+        error_fields(failed).alias("error_fields"),
+        F.size(failed).cast("int").alias("error_count"),
         F.col(time_col).alias("log_timestamp"),
     )
 

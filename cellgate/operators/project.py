@@ -248,7 +248,9 @@ def shared_rows(verdicts: DataFrame, kind: str, write_time: Column) -> DataFrame
 def poison_rows(verdicts: DataFrame) -> DataFrame:
     """Messages that did not decode, with key, raw text and why."""
     raw = F.col("raw_value")
-    reason = F.when(raw.isNull(), F.lit("null")).when(is_blank(raw), F.lit("blank")).otherwise(F.lit("malformed"))
+    # A message that did decode is here because a rule with an invalid pattern applies to it.
+    unchecked = F.col("after").isNotNull() if "after" in verdicts.columns else F.lit(False)
+    reason = F.when(unchecked, F.lit("invalid_pattern")).when(raw.isNull(), F.lit("null")).when(is_blank(raw), F.lit("blank")).otherwise(F.lit("malformed"))
     return verdicts.where(F.col("stage") == "system").select(
         *_LINEAGE, "record_key", raw, reason.alias("reason"), F.col("kafka_ts").alias("log_timestamp"))
 

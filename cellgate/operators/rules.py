@@ -14,13 +14,18 @@ checked in a single pass with no Python and no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgate.functions.text import is_java_double, java_trim, utf16_length
 
 CHECKED_TYPES = ("enum", "range", "regex", "length")
 
+# Type that regex rules take whose pattern is no valid Java pattern, and their code.
+INVALID_REGEX = "invalid_regex"
+UNCHECKED = "unchecked"
+
 # Struct field order matters: rule sets sort by (rule_seq, rule_id).
 RULE_FIELDS = (
     "rule_seq",
@@ -107,21 +112,19 @@ def version_at(versions: Column, ts: Column) -> Column:
     return F.try_element_at(started, F.lit(-1))
 
 
-def regex_patterns(rule_specs: DataFrame) -> list[str] | None:
-    """Distinct patterns of enabled regex rules, or None when there are too many.
+def regex_patterns(rule_specs: DataFrame, limit: int | None = MAX_LITERAL_PATTERNS) -> list[str] | None:
+    """Distinct patterns of enabled regex rules, or None when there are more than ``limit``.
 
     Reads the rule configuration only, which grows with the number of tables.
     """
-    rows = (
+    found = (
         rule_specs.where(F.coalesce(F.col("enabled"), F.lit(False)) & (F.col("rule_type") == "regex"))
         .where(F.col("pattern").isNotNull() & (F.col("pattern") != ""))
         .select("pattern")
         .distinct()
-        .limit(MAX_LITERAL_PATTERNS + 1)
-        .collect()
     )
-    patterns = sorted(r["pattern"] for r in rows)
-    return None if len(patterns) > MAX_LITERAL_PATTERNS else patterns
+    rows = (found if limit is None else found.limit(limit + 1)).collect()
+    return None if limit is not None and len(rows) > limit else sorted(r["pattern"] for r in rows)
 
 
 def _anchored(pattern: str) -> str:
@@ -139,8 +142,27 @@ def _regex_match(t: Column, pattern: Column, literals: list[str] | None) -> Colu
     return expr
 
 
-def rule_code(rule: Column, v: Column, literals: list[str] | None = None) -> Column:
-    """Failure code of one rule on one cell value, NULL when it passes.
+def invalid_patterns(spark: SparkSession, patterns: list[str]) -> list[str]:
+    """Those of ``patterns`` that Java cannot compile."""
+    invalid = []
+    for pattern in patterns:
+        try:
+            spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
+        except IllegalArgumentException:  # what Spark makes of a PatternSyntaxException
+            invalid.append(pattern)
+    return invalid
+
+
+def set_aside(rule_specs: DataFrame, invalid: list[str]) -> DataFrame:
+    """``rule_specs`` with regex rules of invalid patterns marked, so that they never run."""
+    broken = (F.col("rule_type") == "regex") & F.col("pattern").isin(invalid)
+    return rule_specs.withColumn("rule_type", F.when(broken, INVALID_REGEX).otherwise(F.col("rule_type"))) if invalid else rule_specs
+
+
+def rule_codes(rule: Column, v: Column, literals: list[str] | None = None) -> Column:
+    """Failure codes of one rule on one cell value; empty when it passes.
+
+    A value can break both bounds of a range or length whose least is above its greatest.
 
     NULL, absent and blank values (after trimming characters up to U+0020)
     pass every rule.  Types other than the four checked ones pass.
@@ -156,12 +178,9 @@ def rule_code(rule: Column, v: Column, literals: list[str] | None = None) -> Col
     )
 
     d = F.when(is_java_double(t), t.try_cast("double"))
-    range_code = (
-        F.when(~is_java_double(t), F.lit("not_numeric"))
-        .when(F.isnan(d), F.lit(None))
-        .when(rule["min_value"].isNotNull() & (d < rule["min_value"]), F.lit("below_min"))
-        .when(rule["max_value"].isNotNull() & (d > rule["max_value"]), F.lit("above_max"))
-    )
+    number = F.when(~F.isnan(d), d)
+    range_codes = F.when(~is_java_double(t), F.array(F.lit("not_numeric"))).otherwise(
+        F.array(F.when(number < rule["min_value"], "below_min"), F.when(number > rule["max_value"], "above_max")))
 
     pattern = rule["pattern"]
     regex_code = F.when(
@@ -169,36 +188,33 @@ def rule_code(rule: Column, v: Column, literals: list[str] | None = None) -> Col
     )
 
     n = utf16_length(v)
-    length_code = (
-        F.when(rule["min_length"].isNotNull() & (n < rule["min_length"]), F.lit("too_short"))
-        .when(rule["max_length"].isNotNull() & (n > rule["max_length"]), F.lit("too_long"))
+    length_codes = F.array(F.when(n < rule["min_length"], "too_short"), F.when(n > rule["max_length"], "too_long"))
+    codes = (
+        F.when(~present, F.lit(None))
+        .when(rtype == "enum", F.array(enum_code))
+        .when(rtype == "range", range_codes)
+        .when(rtype == "regex", F.array(regex_code))
+        .when(rtype == "length", length_codes)
+        .when(rtype == INVALID_REGEX, F.array(F.lit(UNCHECKED)))
     )
+    return F.coalesce(F.array_compact(codes), F.array().cast("array<string>"))
 
-    return F.when(
-        present,
-        F.when(rtype == "enum", enum_code)
-        .when(rtype == "range", range_code)
-        .when(rtype == "regex", regex_code)
-        .when(rtype == "length", length_code),
-    )
+
+def rule_code(rule: Column, v: Column, literals: list[str] | None = None) -> Column:
+    """The first failure code of one rule on one cell value, NULL when it passes."""
+    return F.get(rule_codes(rule, v, literals), 0)
 
 
 def violations(rules: Column, after: Column, literals: list[str] | None = None) -> Column:
     """All violations of a record, in rule order: array<struct<field_name,
     rule_id, rule_seq, rule_type, code, value, message>>.  Nothing short-circuits."""
-    checked = F.transform(
-        rules,
-        lambda r: F.named_struct(
-            F.lit("field_name"), r["field_name"],
-            F.lit("rule_id"), r["rule_id"],
-            F.lit("rule_seq"), r["rule_seq"],
-            F.lit("rule_type"), r["rule_type"],
-            F.lit("code"), rule_code(r, F.try_element_at(after, r["field_name"]), literals),
-            F.lit("value"), F.try_element_at(after, r["field_name"]),
-            F.lit("message"), r["message"],
-        ),
-    )
-    return F.filter(checked, lambda x: x["code"].isNotNull())
+    def failed(r: Column) -> Column:
+        value = F.try_element_at(after, r["field_name"])
+        return F.transform(rule_codes(r, value, literals), lambda code: F.struct(
+            *[r[c].alias(c) for c in ("field_name", "rule_id", "rule_seq", "rule_type")],
+            code.alias("code"), value.alias("value"), r["message"].alias("message")))
+
+    return F.flatten(F.transform(rules, failed))
 
 
 def error_fields(viol: Column) -> Column:

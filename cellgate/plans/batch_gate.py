@@ -19,6 +19,7 @@ the same batch id leaves each record exactly once in every output.
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -50,6 +51,8 @@ from cellgate.plans.context import GateRun
 from cellgate.session import run_dir
 from cellgate.sources.sinks import path_exists, publish_messages, register_view, target_path, write_batch, written
 
+_LOG = logging.getLogger(__name__)
+
 UNROUTED = "_unrouted"
 STAGED = "_verdicts"
 POISON = "_poison"
@@ -234,6 +237,8 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
     """
     run = run or GateRun(spark, root)
     layouts = ensure_targets(spark, run, out_dir)
+    for pattern in run.config.invalid:
+        _LOG.warning("invalid rule pattern %r: records that it applies to are set aside unchecked", pattern)
     # AQE rebalances by target: small tables share a file, a hot table is
     # split into advisory-size files instead of one huge task.
     to_write = staged_verdicts(run, out_dir).hint("rebalance", "target")
@@ -243,6 +248,8 @@ def run_batch_gate(spark: SparkSession, root: str, out_dir: str, batch_id: int =
             F.count(F.lit(1)).alias("processed"),
             F.count_if(F.col("success")).alias("valid"),
             F.count_if(~F.col("success")).alias("invalid"),
+            F.min("kafka_ts").alias("first_ts"),
+            F.max("kafka_ts").alias("last_ts"),
         )
     staged = written(to_write, target_path(out_dir, STAGED), batch_id, partition_by=("route",))
 

@@ -64,7 +64,8 @@ class GateRun:
             # The configuration is small (one row per monitored table); keeping
             # it cached lets every report of the session reuse it.
             _CONFIGS[key] = GateConfig(tables=F.broadcast(built.tables.cache()) if built.broadcast
-                                       else built.tables, patterns=built.patterns, broadcast=built.broadcast)
+                                       else built.tables, patterns=built.patterns, broadcast=built.broadcast,
+                                       invalid=built.invalid)
         return _CONFIGS[key]
 
     @cached_property
