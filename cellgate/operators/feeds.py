@@ -54,7 +54,7 @@ def cell_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(dtype, T.BinaryType):
-        return F.base64(c)
+        return F.translate(F.base64(c), "\r\n", "")  # Spark breaks lines after 76 characters
     if isinstance(dtype, T.BooleanType):
         return c.cast("string")
     return c.cast("string")
@@ -127,3 +127,23 @@ def encode_changes(df: DataFrame, *, topic: str, database: str, table: str, key_
         F.concat(key_text, F.lit(f":{opcode}:"), millis).alias("msg_key"),
         F.to_json(F.struct(F.array(record).alias("data"))).alias("msg_value"),
     )
+
+
+def image_cells(image: Column, schema: T.StructType) -> Column:
+    """A text image as cells ``{type, value}``, tagged by the column types of ``schema``."""
+    tags = F.create_map(*[F.lit(x) for f in schema for x in (f.name, wire_tag(f.dataType))])
+    return F.transform_values(image, lambda k, v: F.struct(F.try_element_at(tags, k).alias("type"), v.alias("value")))
+
+
+def encode_row_changes(changes: DataFrame, schema: T.StructType, *, topic: str, database: str, table: str, key_field: str,
+                       at: str, source_type: str = "mysql") -> DataFrame:
+    """Turn ``changes(<key_field>, opcode, before, after)`` into change messages with both images."""
+    t = F.lit(at).cast("timestamp_ntz")
+    record = F.struct(
+        F.lit(database).alias("databasename"), F.lit(table).alias("tablename"), "opcode", F.lit(source_type).alias("type"),
+        F.date_format(t, "yyyy-MM-dd HH:mm:ss.S").alias("timestamp"), F.concat(F.lit(f"merge,{table}:"), key_field).alias("pos"),
+        F.lit(key_field).alias("keyfields"),
+        F.struct(image_cells(F.col("after"), schema).alias("afterData"), image_cells(F.col("before"), schema).alias("beforeData")).alias("allfields"))
+    millis = F.unix_millis(t.cast("timestamp")).cast("string")
+    return changes.select(F.lit(topic).alias("out_topic"), F.concat_ws(":", key_field, "opcode", millis).alias("msg_key"),
+                          F.to_json(F.struct(F.array(record).alias("data"))).alias("msg_value"))

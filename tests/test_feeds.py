@@ -71,3 +71,22 @@ def test_synthetic_rows(spark, sf0001):
         assert 18 <= r.age <= 80
     again = fee.synthesize_table(spark, sf0001, n=2000, seed=3).collect()
     assert again == rows
+
+
+def test_cell_text_of_doubles_and_bytes(spark):
+    from pyspark.sql import functions as F
+
+    from cellgate.operators.feeds import cell_text
+
+    df = spark.createDataFrame([(0.00012345678901234567, bytes(60)), (1e-13, b""), (1e30, b"a"), (-1.25e7, None)], "x double, b binary")
+    rows = df.select(cell_text(F.col("x"), df.schema["x"].dataType).alias("x"), cell_text(F.col("b"), df.schema["b"].dataType).alias("b")).collect()
+    assert [r.x for r in rows] == ["0.00012345678901234567", "0.0000000000001", "1" + "0" * 30, "-12500000"]
+    assert [r.b for r in rows] == ["A" * 80, "", "YQ==", None]
+
+
+def test_text_after_a_message_is_no_message(spark):
+    from cellgate.operators.envelope import decode_messages
+
+    values = ['{"data":[]}', '{"data":[]},"x":1', '{"data":[]},{"data":[]}', '{"data":[]},"x":{"y":1}']
+    df = decode_messages(spark.createDataFrame(list(enumerate(values)), "n int, msg_value string"))
+    assert [r.decoded for r in df.orderBy("n").collect()] == [True, False, False, False]

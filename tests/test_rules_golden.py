@@ -81,3 +81,14 @@ def test_decode_outcomes(spark):
     assert rows["second-not-object"].after == {}
     assert rows["v1-dialect"].dialect == "v1" and rows["v1-dialect"].after == {"a": "1.5"}
     assert rows["repeated-cell"].after == {"a": "last", "d": "true"}
+
+
+def test_final_line_separators_and_crossed_bounds(spark):
+    from pyspark.sql import functions as F
+
+    from cellgate.operators.rules import rule_codes
+
+    schema = ("rule_type string, allowed_values array<string>, min_value double, max_value double, pattern string, min_length int, max_length int")
+    df = spark.createDataFrame([(("range", None, 10.0, 5.0, None, None, None), v) for v in ("12\u2028", "12\u0085", "7", "12")], f"r struct<{schema}>, v string")
+    got = [r.c for r in df.select(rule_codes(F.col("r"), F.col("v")).alias("c")).collect()]
+    assert got == [["not_numeric"], ["not_numeric"], ["below_min", "above_max"], ["above_max"]]
