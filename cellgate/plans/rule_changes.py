@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgate.functions.text import is_present
-from cellgate.operators.envelope import MESSAGE_KEY
 from cellgate.operators.gate import sized_broadcast
 from cellgate.operators.rules import INVALID_REGEX, effective_rules, rule_versions, set_aside, table_rule_config, version_at, violations
 from cellgate.plans.context import GateRun
