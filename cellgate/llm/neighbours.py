@@ -244,7 +244,7 @@ def _introductions(graph: DataFrame, degree: int) -> DataFrame:
         enough = np.where(np.isfinite(worst_), worst_ + 1e-6 * np.abs(np.nan_to_num(worst_)), worst_)
         sizes = _sizes(rows)
         at, fresh, starts = np.searchsorted(ids, _flat(rows, "near")), _flat(rows, "fresh").astype(bool), np.cumsum(sizes) - sizes
-        best = [(np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0, "float32"))]
+        best, room = [(np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0, "float32"))], 2_000_000
         for size in np.unique(sizes[sizes > 0]):
             hosts = np.flatnonzero(sizes == size)
             for host in np.array_split(hosts, -(-len(hosts) // 250)):
@@ -256,8 +256,10 @@ def _introductions(graph: DataFrame, degree: int) -> DataFrame:
                 offered = (scores > enough[who][:, :, None]) & (new[:, :, None] | new[:, None, :]) & ~np.eye(size + 1, dtype=bool)
                 group, a, b = np.nonzero(offered)
                 best.append((who[group, a], who[group, b], scores[group, a, b]))
-                if sum(len(p[0]) for p in best[1:]) > 2_000_000:
-                    best = [best[0], _reduced(best, degree)]
+                room -= len(group)
+                if room < 0:
+                    best = [_reduced(best, degree)]
+                    room = max(2_000_000, len(best[0][0]))
         row, other, score = _reduced(best, degree)
         used, place = np.unique(row, return_inverse=True)
         return _packed(rows["home"].to_numpy()[used], ids[used], pa.nulls(len(used), pa.binary()), place, ids[other], score, np.ones(len(row)))
