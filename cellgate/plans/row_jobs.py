@@ -83,7 +83,7 @@ def _append(run: GateRun, out_dir: str, batch_id: int, rows: DataFrame, kind: st
     """Append typed rows to the result tables of a kind."""
     layouts = sized_broadcast(table_layouts(run.tables.fields))
     routed = rows.withColumn("route", F.lit(kind)).join(layouts, F.col("table_name") == F.col("layout_table"))
-    write_batch(shared_rows(routed, kind, F.localtimestamp()), target_path(out_dir, SHARED[kind]), batch_id, ("target",))
+    write_batch(shared_rows(routed, kind, F.localtimestamp()).sortWithinPartitions("target"), target_path(out_dir, SHARED[kind]), batch_id)
 
 
 def _open_decisions(run: GateRun, out_dir: str) -> tuple[DataFrame, int]:

@@ -27,6 +27,22 @@ def test_rerun_writes_each_record_once(spark, sf0001):
     assert written == routed
 
 
+def test_files_do_not_grow_with_tables(spark, sf0001):
+    """Result tables of a kind share files, in which the rows of one table follow each other."""
+    import os
+
+    from cellgate.plans.batch_gate import SHARED
+
+    out = tempfile.mkdtemp(prefix="cellgate-out-")
+    run_batch_gate(spark, sf0001, out)
+    for name in SHARED.values():
+        folder = f"{out}/{name}/batch_id=0"
+        assert not [x for x in os.listdir(folder) if os.path.isdir(f"{folder}/{x}")]
+        for file in [x for x in os.listdir(folder) if x.endswith(".parquet")]:
+            targets = [r.target for r in spark.read.parquet(f"{folder}/{file}").select("target").coalesce(1).collect()]
+            assert targets == sorted(targets)
+
+
 def test_clean_rows_follow_declared_schema(spark, sf0001):
     out = tempfile.mkdtemp(prefix="cellgate-out-")
     result = run_batch_gate(spark, sf0001, out)
