@@ -40,7 +40,7 @@ def read_current_rows(run: GateRun, out_dir: str, table: str) -> DataFrame:
     """The current rows of one source table with its declared columns."""
     fields = schemas_for(run.tables.fields, [table])[table]
     rows = run.spark.read.parquet(target_path(out_dir, CURRENT)).where(F.col("table_name") == table)
-    return rows.select(*[read_value(F.col("typed"), f).alias(f.name) for f in fields])
+    return rows.selectExpr(*[read_value("typed", f) for f in fields])
 
 
 def current_table_rows(spark: SparkSession, root: str) -> DataFrame:

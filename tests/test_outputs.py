@@ -134,3 +134,20 @@ def test_person_tables_hold_what_the_gate_writes(spark, sf0001):
     result = run_batch_gate(spark, sf0001, tempfile.mkdtemp(prefix="cellgate-out-"))
     for name, rows in (("baseinfo", clean_baseinfo_rows), ("e_baseinfo", quarantine_baseinfo_rows), (UNROUTED, unrouted_records)):
         assert rows(spark, sf0001).count() == result.row_counts.get(name, 0), name
+
+
+def test_result_tables_are_queryable_whatever_their_names(spark, tmp_path):
+    """Many tables are registered within seconds, those with quotes in their names and columns included."""
+    import time
+
+    from cellgate.operators.project import DeclaredField
+    from cellgate.plans.batch_gate import TargetLayout, register_targets
+
+    fields = [DeclaredField(n, "int") for n in ("a'b", 'c"d', "e`f", "g\\h", *[f"n{i}" for i in range(10)])]
+    names = ["o'clock", "back`tick", "back\\slash", *[f"made_up_{i}" for i in range(1000)]]
+    started = time.monotonic()
+    register_targets(spark, str(tmp_path / "out"), {n: TargetLayout("clean", fields) for n in names})
+    assert time.monotonic() - started < 50
+    for name in names[:4]:
+        table = spark.table("`" + name.replace("`", "``") + "`")
+        assert table.columns[1:5] == ["a'b", 'c"d', "e`f", "g\\h"] and table.count() == 0
