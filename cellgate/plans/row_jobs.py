@@ -33,7 +33,8 @@ def write_current_rows(run: GateRun, out_dir: str) -> DataFrame:
     rows = last.join(layouts, F.col("table_name") == F.col("layout_table")).select(
         *ROW, F.col("after").alias("row_values"), "success", "changed_at", *MESSAGE_KEY,
         typed_values(F.col("after"), F.col("fields"), F.col("kafka_ts")).alias("typed"))
-    return written(rows, target_path(out_dir, CURRENT), partition_by=("table_name",))
+    # The rows of one table lie together in few files, however many tables there are.
+    return written(rows.hint("rebalance", "table_name").sortWithinPartitions("table_name"), target_path(out_dir, CURRENT))
 
 
 def read_current_rows(run: GateRun, out_dir: str, table: str) -> DataFrame:

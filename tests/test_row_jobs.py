@@ -146,3 +146,16 @@ def test_current_rows_are_typed(spark, small):
     rows = row_jobs.read_current_rows(run, out_dir, "t")
     assert dict(rows.dtypes) == {"id": "int", "colour": "string"}
     assert sorted(map(tuple, rows.collect())) == [(1, "red"), (2, "blue"), (3, "red"), (4, "grey")]
+
+
+def test_current_rows_of_a_table_lie_together(spark, sf0001, tmp_path):
+    """Files do not grow with the number of tables, and in each the rows of one table follow each other."""
+    from cellgate.plans.context import GateRun
+    from cellgate.plans.row_jobs import CURRENT, write_current_rows
+
+    write_current_rows(GateRun(spark, sf0001), str(tmp_path))
+    folder = tmp_path / CURRENT / "batch_id=0"
+    assert not [x for x in folder.iterdir() if x.is_dir()]
+    for file in folder.glob("*.parquet"):
+        tables = [r.table_name for r in spark.read.parquet(str(file)).select("table_name").coalesce(1).collect()]
+        assert tables == sorted(tables)
